@@ -29,9 +29,18 @@ from dayloom.sources.sinks import interval_result_sink, table_sink, text_sink
 from dayloom.sources.tables import read_table
 
 DOC = "doc"
-VALID = F.col(DOC)["valid"]
-ENTRIES = F.col(DOC)["entries"]
-TOTAL = F.col(DOC)["total"]
+
+
+def _valid() -> Column:
+    return F.col(DOC)["valid"]
+
+
+def _entries() -> Column:
+    return F.col(DOC)["entries"]
+
+
+def _total() -> Column:
+    return F.col(DOC)["total"]
 
 
 def _out(spark: SparkSession, out_dir: str | None, purpose: str) -> str:
@@ -56,13 +65,13 @@ def decoded_latest(docs: DataFrame) -> DataFrame:
 
 
 def valid_latest(docs: DataFrame) -> DataFrame:
-    return decoded_latest(docs).filter(VALID)
+    return decoded_latest(docs).filter(_valid())
 
 
 def latest_entries(docs: DataFrame) -> DataFrame:
     """One row per distinct key of each valid latest document."""
     return (valid_latest(docs)
-            .select("doc_id", "source", "logical_date", F.inline(ENTRIES)))
+            .select("doc_id", "source", "logical_date", F.inline(_entries())))
 
 
 # ---------------------------------------------------------------- per document
@@ -71,8 +80,8 @@ def order_doc_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each valid latest document's total, its amounts added from zero in key order."""
     return valid_latest(order_docs(spark, tables_dir)).select(
         "doc_id", "logical_date", "source",
-        F.size(ENTRIES).cast("bigint").alias("entries"),
-        TOTAL.alias("total_order_value"))
+        F.size(_entries()).cast("bigint").alias("entries"),
+        _total().alias("total_order_value"))
 
 
 def order_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -83,10 +92,10 @@ def order_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def order_summaries(docs: DataFrame) -> DataFrame:
     """Each valid latest document's summary as one struct of named outputs."""
-    amounts = F.transform(ENTRIES, lambda e: e["amount"])
+    amounts = F.transform(_entries(), lambda e: e["amount"])
     return valid_latest(docs).select("doc_id", F.struct(
-        TOTAL.alias("total_order_value"),
-        F.size(ENTRIES).cast("bigint").alias("order_count"),
+        _total().alias("total_order_value"),
+        F.size(_entries()).cast("bigint").alias("order_count"),
         F.array_max(amounts).alias("max_amount"),
         F.array_min(amounts).alias("min_amount")).alias("summary"))
 
@@ -102,7 +111,7 @@ def order_summary_outputs(spark: SparkSession, tables_dir: str,
 
 
 def report_lines(docs: DataFrame) -> DataFrame:
-    return valid_latest(docs).select("doc_id", report_line(TOTAL).alias("line"))
+    return valid_latest(docs).select("doc_id", report_line(_total()).alias("line"))
 
 
 def order_doc_report_lines(spark: SparkSession, tables_dir: str,
@@ -161,9 +170,9 @@ DAILY_SCHEMA = T.StructType([
 def daily_totals(decoded: DataFrame) -> DataFrame:
     """Per logical day of the latest deliveries: total of valid ones, valid and rejected counts."""
     return (decoded.groupBy("logical_date")
-            .agg(F.coalesce(F.sum(F.when(VALID, TOTAL)), F.lit(0.0)).alias("total_order_value"),
-                 F.count_if(VALID).alias("documents"),
-                 F.count_if(~VALID).alias("rejected"))
+            .agg(F.coalesce(F.sum(F.when(_valid(), _total())), F.lit(0.0)).alias("total_order_value"),
+                 F.count_if(_valid()).alias("documents"),
+                 F.count_if(~_valid()).alias("rejected"))
             .withColumn("report_line", report_line(F.col("total_order_value"))))
 
 
@@ -204,7 +213,7 @@ def interval_totals(spark: SparkSession, docs: DataFrame, start: dt.date, end: d
     candidates = docs.join(touched, "doc_id", "left_semi")
     sums = (valid_latest(candidates).filter(in_range)
             .groupBy("logical_date")
-            .agg(F.sum(TOTAL).alias("total_order_value"), F.count("*").alias("documents")))
+            .agg(F.sum(_total()).alias("total_order_value"), F.count("*").alias("documents")))
     days = spark.range(1).select(F.explode(F.sequence(
         F.lit(start), F.date_sub(F.lit(end), 1))).alias("logical_date"))
     return (days.join(sums, "logical_date", "left")
@@ -233,7 +242,7 @@ def order_interval_backfill(spark: SparkSession, tables_dir: str,
     docs = order_docs(spark, tables_dir)
     path = f"{out}/daily"
     every_day = (valid_latest(docs).groupBy("logical_date")
-                 .agg(F.sum(TOTAL).alias("total_order_value"),
+                 .agg(F.sum(_total()).alias("total_order_value"),
                       F.count("*").alias("documents")))
     interval_result_sink(every_day, path, ["logical_date"])
     backfill_intervals(spark, docs, path, start, end)
@@ -256,11 +265,11 @@ def late_order_docs(spark: SparkSession, tables_dir: str, lateness_seconds: int
 
 def order_totals_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Total value, valid document count and refund entries per source."""
-    refunds = F.size(F.filter(ENTRIES, lambda e: e["amount"] < 0))
+    refunds = F.size(F.filter(_entries(), lambda e: e["amount"] < 0))
     return (decoded_latest(order_docs(spark, tables_dir)).groupBy("source")
-            .agg(F.count_if(VALID).alias("documents"),
-                 F.coalesce(F.sum(F.when(VALID, refunds)), F.lit(0)).cast("bigint").alias("refunds"),
-                 F.coalesce(F.sum(F.when(VALID, TOTAL)), F.lit(0.0)).alias("total_order_value")))
+            .agg(F.count_if(_valid()).alias("documents"),
+                 F.coalesce(F.sum(F.when(_valid(), refunds)), F.lit(0)).cast("bigint").alias("refunds"),
+                 F.coalesce(F.sum(F.when(_valid(), _total())), F.lit(0.0)).alias("total_order_value")))
 
 
 def duplicate_order_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -290,7 +299,7 @@ def approx_distinct_order_keys(spark: SparkSession, tables_dir: str, rsd: float
     so documents are counted without a distinct aggregate.
     """
     exploded = valid_latest(order_docs(spark, tables_dir)).select(
-        "source", "logical_date", F.posexplode_outer(ENTRIES).alias("pos", "e"))
+        "source", "logical_date", F.posexplode_outer(_entries()).alias("pos", "e"))
     first_row = F.col("pos").isNull() | (F.col("pos") == 0)
     return (exploded.groupBy("source", "logical_date")
             .agg(F.approx_count_distinct(F.col("e")["order_key"], rsd).alias("distinct_keys"),
@@ -300,7 +309,7 @@ def approx_distinct_order_keys(spark: SparkSession, tables_dir: str, rsd: float
 
 
 def _non_nan_total() -> Column:
-    kept = F.filter(ENTRIES, lambda e: ~F.isnan(e["amount"]))
+    kept = F.filter(_entries(), lambda e: ~F.isnan(e["amount"]))
     return F.aggregate(kept, F.lit(0.0), lambda acc, e: acc + e["amount"])
 
 
@@ -335,7 +344,7 @@ def order_value_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     per_day = (valid_latest(order_docs(spark, tables_dir))
                .groupBy("source", "logical_date")
-               .agg(F.sum(TOTAL).alias("t"), F.count("*").alias("d")))
+               .agg(F.sum(_total()).alias("t"), F.count("*").alias("d")))
     return (per_day.rollup("source", "logical_date")
             .agg(F.sum("t").alias("total_order_value"), F.sum("d").alias("documents"),
                  F.grouping_id().alias("_g"))
@@ -343,3 +352,45 @@ def order_value_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
                     F.when(F.col("_g") == 0, 2).when(F.col("_g") == 1, 1).otherwise(0)
                     .cast("int").alias("level"),
                     "total_order_value", F.col("documents").cast("bigint").alias("documents")))
+
+
+# ---------------------------------------------------------------- user tasks
+
+def _extract(payload: str) -> dict:
+    """Decode a payload the way a hand-written task would: ``json.loads``."""
+    import json
+    decoded = json.loads(payload)
+    if not isinstance(decoded, dict):
+        raise ValueError("an order document must be a JSON object")
+    return {str(k): float(v) for k, v in decoded.items()}
+
+
+def _transform(orders: dict) -> dict:
+    """Add the amounts from zero and name the result."""
+    total = 0
+    for value in orders.values():
+        total += value
+    return {"total_order_value": float(total)}
+
+
+def _load(total: float) -> str:
+    return "Total order value is: %.2f" % total
+
+
+def apply_user_task(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run plain Python task functions on every delivered document, chained.
+
+    extract (payload -> map) -> transform (map -> named output
+    ``total_order_value``) -> load (total -> report line). A document the user
+    code cannot decode yields nulls for that row instead of failing the job.
+    """
+    from dayloom.functions.tasks import task
+    summary = T.StructType([T.StructField("total_order_value", T.DoubleType())])
+    docs = order_docs(spark, tables_dir).select("doc_id", "received_ts", "payload")
+    return (docs
+            .transform(task(_extract, ["payload"], "orders",
+                            T.MapType(T.StringType(), T.DoubleType()), on_error="null"))
+            .transform(task(_transform, ["orders"], "summary", summary,
+                            multiple_outputs=True, on_error="null"))
+            .transform(task(_load, ["total_order_value"], "line", T.StringType(), on_error="null"))
+            .select("doc_id", "received_ts", "total_order_value", "line"))
