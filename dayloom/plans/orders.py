@@ -394,3 +394,71 @@ def apply_user_task(spark: SparkSession, tables_dir: str) -> DataFrame:
                             multiple_outputs=True, on_error="null"))
             .transform(task(_load, ["total_order_value"], "line", T.StringType(), on_error="null"))
             .select("doc_id", "received_ts", "total_order_value", "line"))
+
+
+# ---------------------------------------------------------------- current table
+
+CURRENT_SCHEMA = T.StructType([
+    T.StructField("doc_id", T.LongType()), T.StructField("source", T.StringType()),
+    T.StructField("logical_date", T.DateType()), T.StructField("received_ts", T.TimestampType()),
+    T.StructField("payload", T.StringType()), T.StructField("first_received_ts", T.TimestampType()),
+    T.StructField("versions", T.LongType())])
+
+
+def merge_deliveries(current: DataFrame | None, batch: DataFrame) -> DataFrame:
+    """Merge a batch of deliveries into the current table (one row per doc_id).
+
+    The latest delivery wins (greatest received_ts, then greatest payload,
+    null lowest); ``versions`` counts distinct received_ts values and
+    ``first_received_ts`` keeps the smallest. Deliveries at or before a
+    document's stored received_ts were merged before (batches come in
+    received_ts order), so merging the same batch again changes nothing.
+    """
+    latest = latest_deliveries(batch)
+    stamps = batch.select("doc_id", "received_ts").distinct()
+    if current is None:
+        counts = stamps.groupBy("doc_id").agg(F.count("*").alias("_new"),
+                                              F.min("received_ts").alias("_first"))
+        return (latest.join(counts, "doc_id")
+                .select("doc_id", "source", "logical_date", "received_ts", "payload",
+                        F.col("_first").alias("first_received_ts"),
+                        F.col("_new").cast("bigint").alias("versions")))
+    cur_ts = current.select("doc_id", F.col("received_ts").alias("_cur_ts"))
+    counts = (stamps.join(cur_ts, "doc_id", "left").groupBy("doc_id")
+              .agg(F.count_if(F.col("_cur_ts").isNull() | (F.col("received_ts") > F.col("_cur_ts")))
+                   .alias("_new"), F.min("received_ts").alias("_first")))
+    incoming = latest.join(counts, "doc_id").select(
+        "doc_id", "source", "logical_date", "received_ts", "payload",
+        F.col("_first").alias("first_received_ts"), F.col("_new").alias("versions"))
+    both = current.select(*CURRENT_SCHEMA.fieldNames()).unionByName(
+        incoming.withColumn("versions", F.col("versions").cast("bigint")))
+    totals = both.groupBy("doc_id").agg(F.min("first_received_ts").alias("_first"),
+                                        F.sum("versions").alias("_versions"))
+    winner = latest_per_key(both, ["doc_id"], [
+        F.col("received_ts").desc(), F.col("payload").desc_nulls_last(),
+        F.col("source").desc(), F.col("logical_date").desc()])
+    return (winner.join(totals, "doc_id")
+            .select("doc_id", "source", "logical_date", "received_ts", "payload",
+                    F.col("_first").alias("first_received_ts"),
+                    F.col("_versions").cast("bigint").alias("versions")))
+
+
+def order_doc_upsert(spark: SparkSession, tables_dir: str,
+                     split_at: dt.datetime = dt.datetime(2026, 3, 16),
+                     out_dir: str | None = None) -> DataFrame:
+    """Merge all deliveries into a current table keyed by doc_id, in two received_ts halves.
+
+    Each merge writes a new version folder (``out_dir/current/v=<n>``) and
+    leaves the previous one intact, so a merge stopped midway is simply run
+    again. The second half is merged twice to show the rerun changes nothing.
+    """
+    out = _out(spark, out_dir, "order_doc_upsert")
+    docs = order_docs(spark, tables_dir)
+    early = docs.filter(F.col("received_ts") < F.lit(split_at))
+    late = docs.filter(F.col("received_ts") >= F.lit(split_at))
+    current = None
+    for version, batch in enumerate([early, late, late], start=1):
+        path = f"{out}/current/v={version}"
+        table_sink(merge_deliveries(current, batch), path)
+        current = spark.read.schema(CURRENT_SCHEMA).parquet(path)
+    return current
