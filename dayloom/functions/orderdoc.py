@@ -62,24 +62,46 @@ def _let(value: Column, body) -> Column:
 
 
 def _entries(keys: Column, amounts: Column) -> Column:
-    """Distinct keys in first-occurrence order, each with its last position and value."""
-    n = F.size(keys)
-
-    def entry(first_idx: Column, last_idx: Column) -> Column:
-        return F.struct(last_idx.cast("int").alias("position"),
-                        F.element_at(keys, first_idx.cast("int")).alias("order_key"),
-                        F.element_at(amounts, last_idx.cast("int")).alias("amount"))
-
-    simple = F.transform(keys, lambda k, i: entry(i + 1, i + 1))
-    reversed_keys = F.reverse(keys)
-    first_indexes = F.filter(
-        F.sequence(F.lit(1), F.greatest(n, F.lit(1))),
-        lambda i: (i <= n) & (F.array_position(keys, F.element_at(keys, i)) == i))
-    deduped = F.transform(
-        first_indexes,
-        lambda i: entry(i, n + 1 - F.array_position(reversed_keys, F.element_at(keys, i))))
-    has_repeats = F.size(F.array_distinct(keys)) < n
-    return F.when(has_repeats, deduped).otherwise(simple)
+    """Distinct keys in first-occurrence order, each with its last position and value.
+
+    Documents without a repeated key (nearly all) map straight through. With
+    repeats, entries are sorted by (key, index) so each key's occurrences are
+    adjacent: the last of a run gives position and amount, the first gives the
+    first-occurrence index used to restore document order. That is
+    O(n log n), so documents with thousands of entries stay cheap.
+    """
+    simple = F.transform(keys, lambda k, i: F.struct(
+        (i + 1).cast("int").alias("position"), k.alias("order_key"),
+        F.element_at(amounts, (i + 1).cast("int")).alias("amount")))
+
+    def dedup(srt: Column) -> Column:
+        m = F.size(srt)
+        at = lambda j: F.element_at(srt, j.cast("int"))
+        ends = F.filter(F.sequence(F.lit(1), F.greatest(m, F.lit(1))), lambda j: (j <= m) & (
+            (j == m) | (at(F.least(j + 1, m))["key"] != at(j)["key"])))
+
+        def groups(ends_bound: Column) -> Column:
+            def group(e: Column, t: Column) -> Column:
+                start = F.when(t == 0, F.lit(1)).otherwise(
+                    F.element_at(ends_bound, t.cast("int")) + 1)
+                return F.struct(at(start)["idx"].alias("first"), at(e)["idx"].alias("position"),
+                                at(e)["key"].alias("order_key"), at(e)["amount"].alias("amount"))
+            return F.transform(ends_bound, group)
+
+        ordered = F.array_sort(_let(ends, groups))
+        return F.transform(ordered, lambda g: F.struct(
+            g["position"].alias("position"), g["order_key"].alias("order_key"),
+            g["amount"].alias("amount")))
+
+    has_repeats = F.size(F.array_distinct(keys)) < F.size(keys)
+    # Both branches may be evaluated, so the sorting branch only ever sees the
+    # keys of documents that do repeat a key (an empty array otherwise).
+    repeated = F.when(has_repeats, keys).otherwise(F.array().cast("array<string>"))
+    by_key = F.array_sort(F.transform(repeated, lambda k, i: F.struct(
+        k.alias("key"), (i + 1).cast("int").alias("idx"),
+        F.element_at(amounts, (i + 1).cast("int")).alias("amount"))))
+    return _let(F.struct(has_repeats.alias("rep"), by_key.alias("srt")),
+                lambda b: F.when(b["rep"], dedup(b["srt"])).otherwise(simple))
 
 
 def _shape_ok(text: Column, raw_keys: Column, gaps: Column) -> Column:
