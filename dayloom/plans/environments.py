@@ -137,3 +137,22 @@ def db_endpoint_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Endpoint, host and port of each environment's metadata-database URI."""
     envs = read_table(spark, tables_dir, "environments").filter(F.col("db_uri").isNotNull())
     return envs.select("env_id", *split_endpoint(F.col("db_uri")))
+
+
+# Reference SQL (DuckDB dialect, tables as views).
+RUNTIME_VERSION_CHECK_SQL = """
+SELECT env_id, python_version,
+       CASE WHEN python_version IS NULL THEN 'missing'
+            WHEN array_to_string(list_slice(string_split(python_version, '.'), 1, 2), '.') = '3.10'
+            THEN 'ok' ELSE 'mismatch' END AS status
+FROM environments
+"""
+
+EFFECTIVE_ENV_SETTINGS_SQL = """
+SELECT env_id, setting_key, setting_value AS value, layer
+FROM (SELECT *, row_number() OVER (PARTITION BY env_id, setting_key
+                                   ORDER BY priority DESC, set_ts DESC, setting_value DESC) AS rn
+      FROM env_settings
+      WHERE setting_value IS NOT NULL AND setting_value <> '') s
+WHERE rn = 1
+"""

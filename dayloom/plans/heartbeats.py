@@ -94,3 +94,12 @@ def host_last_seen(spark: SparkSession, tables_dir: str, as_of: dt.datetime = EX
             .groupBy("hostname")
             .agg(F.max("ts").alias("last_beat"), F.count_distinct("job_id").alias("jobs"))
             .withColumn("silent", seconds_between(F.lit(as_of), F.col("last_beat")) > timeout_s))
+
+
+# Reference SQL (DuckDB dialect, tables as views): silences longer than 300 s.
+HEARTBEAT_GAPS_SQL = """
+SELECT job_id, ts AS gap_start, nx AS gap_end, (epoch_us(nx) - epoch_us(ts)) / 1e6 AS gap_s
+FROM (SELECT job_id, ts, lead(ts) OVER (PARTITION BY job_id ORDER BY ts) AS nx
+      FROM (SELECT DISTINCT job_id, ts FROM heartbeats) b) p
+WHERE nx IS NOT NULL AND epoch_us(nx) - epoch_us(ts) > 300000000
+"""

@@ -350,3 +350,43 @@ def run_history_partitioned_write(spark: SparkSession, tables_dir: str,
         d = end + dt.timedelta(days=1)
     load_history_days(spark, runs, path, start, min(stop, start + dt.timedelta(days=chunk_days - 1)))
     return spark.read.schema(HISTORY_SCHEMA).parquet(path)
+
+
+# ---------------------------------------------------------------- reference SQL
+# Plain SQL statements of what some jobs return, over the raw tables registered
+# as views under their own names; the tests run them on DuckDB and compare.
+
+LATEST_TASK_ATTEMPTS_SQL = """
+SELECT pipeline_id, task_id, run_id, logical_date, attempt_id, try_number, state,
+       start_ts, end_ts, attempts
+FROM (SELECT *,
+             row_number() OVER (PARTITION BY pipeline_id, task_id, run_id
+                                ORDER BY try_number DESC, attempt_id DESC) AS rn,
+             count(*) OVER (PARTITION BY pipeline_id, task_id, run_id) AS attempts
+      FROM (SELECT DISTINCT * FROM task_runs) t) x
+WHERE rn = 1
+"""
+
+RETRY_RATE_BY_OPERATOR_SQL = """
+SELECT operator, count(*) AS instances,
+       sum(CASE WHEN top > 1 THEN 1 ELSE 0 END) AS retried,
+       sum(CASE WHEN top > 1 THEN 1 ELSE 0 END) * 1.0 / count(*) AS retry_rate
+FROM (SELECT pipeline_id, task_id, run_id, operator, max(try_number) AS top
+      FROM (SELECT DISTINCT * FROM task_runs) t
+      GROUP BY pipeline_id, task_id, run_id, operator) i
+WHERE top >= 1
+GROUP BY operator
+"""
+
+TOP_FAILING_TASKS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY failed_tries DESC, pipeline_id, task_id) AS INTEGER) AS rank,
+       pipeline_id, task_id, failed_tries, attempts
+FROM (SELECT pipeline_id, task_id,
+             sum(CASE WHEN state IN ('failed', 'up_for_retry') THEN 1 ELSE 0 END) AS failed_tries,
+             count(*) AS attempts
+      FROM (SELECT DISTINCT * FROM task_runs) t
+      GROUP BY pipeline_id, task_id) s
+WHERE failed_tries > 0
+ORDER BY failed_tries DESC, pipeline_id, task_id
+LIMIT 10
+"""
