@@ -27,7 +27,11 @@ def _cut(df: DataFrame, round_no: int) -> DataFrame:
     so without a cut the plan would double in size with each round.
     """
     checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    # Persist first so writing the checkpoint does not compute the round again.
+    held = df.persist()
+    cut = held.checkpoint(eager=True)
+    held.unpersist()
+    return cut
 
 
 def topological_levels(nodes: DataFrame, edges: DataFrame, graph: Sequence[str]) -> DataFrame:

@@ -189,7 +189,9 @@ def daily_order_totals(spark: SparkSession, tables_dir: str,
     out = _out(spark, out_dir, "daily_order_totals")
     docs = order_docs(spark, tables_dir)
     table_sink(quarantine_rows(docs), f"{out}/quarantine")
-    interval_result_sink(daily_totals(decoded_latest(docs)), f"{out}/daily", ["logical_date"])
+    # One row per day: a single writer task avoids a small file per day and partition.
+    interval_result_sink(daily_totals(decoded_latest(docs)).coalesce(1), f"{out}/daily",
+                         ["logical_date"])
     stored = spark.read.schema(DAILY_SCHEMA).parquet(f"{out}/daily")
     text_sink(stored.orderBy("logical_date"), "report_line", f"{out}/report")
     return stored.select("logical_date", "total_order_value", "documents", "rejected",
