@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from dayloom.functions.formatting import report_line
 from dayloom.functions.orderdoc import _reason, parse_order_payload, payload_reason_udf
 
-# Made-up payloads covering every dirty form the decoder must judge.
+# Made-up payloads covering every dirty form the decoder must classify.
 EDGE_PAYLOADS = [
     '{"1001": 301.27, "1002": 433.21, "1003": 502.22}', "{}", " { } ", '{"a":1,"b":2}',
     '{"a":1,"a":2}', '{"a":1,"b":5,"a":2}', '{"a":null,"b":2}', '{"a":"1.5"}', '{"a":true}',
