@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from dayloom.llm.corpus import benchmark, documents, written
 
 WINDOW = 10    # words
-RAREST = 3     # words of a window whose postings are intersected
+RAREST = 2     # words of a window whose postings are intersected
 SLOP = 2       # words by which the rarest words may be displaced in a proximity match
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
