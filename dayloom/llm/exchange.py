@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import SparkSession
 
+FEWEST_PARTS = 12
 PACKED = "part int, owners binary, counts binary, codes binary, places binary"
 
 
@@ -25,8 +26,12 @@ class Entries(NamedTuple):
 
 
 def part_count(spark: SparkSession) -> int:
-    """One part for each shuffle partition of the session."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """An eighth of the session's shuffle partitions, ``FEWEST_PARTS`` or more.
+
+    Packed codes are small, and the fewer the destinations, the more codes of a
+    document share one mention of its key.
+    """
+    return max(FEWEST_PARTS, int(spark.conf.get("spark.sql.shuffle.partitions")) // 8)
 
 
 def _columns(values: np.ndarray, width: int) -> bytes:

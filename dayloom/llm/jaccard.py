@@ -21,14 +21,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dayloom.llm import exchange, flat
-from dayloom.llm.components import components
+from dayloom.llm.components import components, spanning_links
 from dayloom.llm.corpus import documents, written
 
 SHINGLE = 4
 SIMILAR = 85              # percent of the union
 SIGNATURE_BYTES = 5
 COORDINATES = 64          # groups whose counts make a point
-LEAF = 16                 # points in a leaf of the tree
+LEAF = 32                 # points in a leaf of the tree
 NEIGHBOURHOOD = 1500      # sets compared in one task; larger ones are compared by pairs of blocks
 EDGES = "a long, b long"
 
@@ -134,7 +134,7 @@ def neighbours(docs: DataFrame, size: int = SHINGLE, similar: int = SIMILAR) ->
         code, owner = found.code[order], found.owner[order]
         fresh = np.append(True, code[1:] != code[:-1])
         least = owner[np.flatnonzero(fresh)][np.cumsum(fresh) - 1]
-        pairs = np.unique(np.stack([owner, least], 1)[owner != least], axis=0)
+        pairs = spanning_links(np.stack([owner, least], 1)[owner != least])
         return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
 
     return docs.select("text").mapInArrow(scatter, exchange.PACKED).groupBy("part").applyInArrow(meet, EDGES)
@@ -145,23 +145,37 @@ class CountTree:
 
     def __init__(self, points: np.ndarray, sizes: np.ndarray):
         self.order = np.arange(len(points))
-        self.nodes: list[tuple] = []  # (begin, end, greatest, least size, left child, right child)
-        self._build(points, sizes, 0, len(points))
-
-    def _build(self, points: np.ndarray, sizes: np.ndarray, begin: int, end: int) -> int:
-        own = self.order[begin:end]
-        number = len(self.nodes)
-        self.nodes.append(())
-        below = points[own]
-        left = right = -1
-        if end - begin > LEAF:
-            widest = np.argmax(below.max(0) - below.min(0))
-            self.order[begin:end] = own[np.argsort(below[:, widest], kind="stable")]
-            middle = (begin + end) // 2
-            left = self._build(points, sizes, begin, middle)
-            right = self._build(points, sizes, middle, end)
-        self.nodes[number] = (begin, end, below.max(0), sizes[own].min(), left, right)
-        return number
+        nodes: list[list] = [[0, len(points), -1, -1]]  # begin, end, left child, right child
+        greatest, least = [], []
+        for node in nodes:  # grows while nodes are split
+            own = self.order[node[0]:node[1]]
+            below = points[own]
+            greatest.append(below.max(0))
+            least.append(sizes[own].min())
+            if len(own) > LEAF:
+                widest = np.argmax(below.max(0) - below.min(0))
+                self.order[node[0]:node[1]] = own[np.argsort(below[:, widest], kind="stable")]
+                middle = (node[0] + node[1]) // 2
+                node[2:] = len(nodes), len(nodes) + 1
+                nodes += [[node[0], middle, -1, -1], [middle, node[1], -1, -1]]
+        self.begin, self.end, self.left, self.right = np.array(nodes).T
+        self.greatest, self.least = np.array(greatest), np.array(least)
+
+    def near(self, point: np.ndarray, size: int, after: int, similar: int) -> np.ndarray:
+        """Places beyond ``after`` in leaves that may hold a set that links with the given one."""
+        level, leaves = np.zeros(1, int), []
+        while len(level):
+            bound = np.minimum(point, self.greatest[level]).sum(1)
+            level = level[(bound >= least_overlap(size, self.least[level], similar)) & (self.end[level] > after)]
+            leaf = self.left[level] < 0
+            leaves += [np.arange(max(self.begin[n], after), self.end[n]) for n in level[leaf]]
+            level = np.concatenate([self.left[level[~leaf]], self.right[level[~leaf]]])
+        return np.concatenate(leaves) if leaves else np.zeros(0, int)
+
+
+def least_overlap(size: int, other: np.ndarray, similar: int) -> np.ndarray:
+    """Shared shingles that sets of these sizes need for a link."""
+    return similar * (size + other) / (100 + similar)
 
 
 def linked_sets(sets: list[np.ndarray], similar: int = SIMILAR) -> np.ndarray:
@@ -170,25 +184,27 @@ def linked_sets(sets: list[np.ndarray], similar: int = SIMILAR) -> np.ndarray:
     points = np.stack([np.bincount((s % np.uint64(COORDINATES)).astype(np.int64), minlength=COORDINATES)
                        for s in sets])
     tree = CountTree(points, sizes)
-    root = np.arange(len(sets))  # by set
-    needed = lambda size, other: similar * (size + other) / (100 + similar)  # overlap of a link
-    for place, one in enumerate(tree.order):
-        stack = [0]
-        while stack:
-            begin, end, greatest, least, left, right = tree.nodes[stack.pop()]
-            if end <= place + 1 or np.minimum(points[one], greatest).sum() < needed(sizes[one], least):
-                continue
-            if left >= 0:
-                if (root[tree.order[max(begin, place + 1):end]] != root[one]).any():
-                    stack += [right, left]
-                continue
-            others = tree.order[max(begin, place + 1):end]
-            bound = np.minimum(points[one], points[others]).sum(1)
-            for other in others[bound >= needed(sizes[one], sizes[others])]:
-                if root[other] != root[one]:
-                    both = len(np.intersect1d(sets[one], sets[other], assume_unique=True))
-                    if 100 * both >= similar * (sizes[one] + sizes[other] - both):
-                        root[root == max(root[one], root[other])] = min(root[one], root[other])
+    values, members = np.unique(np.concatenate(sets), return_inverse=True)
+    first, own = np.cumsum(sizes) - sizes, np.zeros(len(values), bool)
+    root = np.arange(len(sizes))
+    for place, one in enumerate(tree.order[:-1]):
+        if (root[tree.order[place + 1:]] == root[one]).all():
+            continue
+        others = tree.order[tree.near(points[one], sizes[one], place + 1, similar)]
+        others = others[root[others] != root[one]]
+        needed = least_overlap(sizes[one], sizes[others], similar)
+        others = others[np.minimum(points[one], points[others]).sum(1) >= needed]
+        if not len(others):
+            continue
+        mine = members[first[one]:first[one] + sizes[one]]
+        own[mine] = True
+        begins = np.cumsum(sizes[others]) - sizes[others]
+        flat_place = np.arange(sizes[others].sum()) + np.repeat(first[others] - begins, sizes[others])
+        both = np.add.reduceat(own[members[flat_place]].astype(np.int64), begins)
+        own[mine] = False
+        linked = others[100 * both >= similar * (sizes[one] + sizes[others] - both)]
+        joined = np.unique(root[np.append(linked, one)])
+        root[np.isin(root, joined)] = joined[0]
     return root
 
 
@@ -216,7 +232,8 @@ def links(docs: DataFrame, sets: DataFrame, size: int = SHINGLE, similar: int =
         joined = root != np.arange(len(root))
         return pa.table({"a": names[joined], "b": names[root[joined]]})
 
-    texts = docs.select("doc_key", "text").join(members, "doc_key").select(
+    # Most corpora are too large to keep one side in memory, so texts are shuffled at any size.
+    texts = docs.select("doc_key", "text").join(members.hint("merge"), "doc_key").select(
         "text", F.explode("tasks").alias("task"))
     return texts.select("text", "task.*").groupBy("component", "low", "high").applyInArrow(compare, EDGES)
 
