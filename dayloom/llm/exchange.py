@@ -25,13 +25,13 @@ class Entries(NamedTuple):
     code: np.ndarray
 
 
-def part_count(spark: SparkSession) -> int:
-    """An eighth of the session's shuffle partitions, ``FEWEST_PARTS`` or more.
+def part_count(spark: SparkSession, share: int) -> int:
+    """One part for every ``share`` shuffle partitions of the session, ``FEWEST_PARTS`` or more.
 
-    Packed codes are small, and the fewer the destinations, the more codes of a
-    document share one mention of its key.
+    The fewer the parts, the more codes of a document share one mention of its
+    key, and the more memory a part takes: about 50 bytes for each of its codes.
     """
-    return max(FEWEST_PARTS, int(spark.conf.get("spark.sql.shuffle.partitions")) // 8)
+    return max(FEWEST_PARTS, int(spark.conf.get("spark.sql.shuffle.partitions")) // share)
 
 
 def _columns(values: np.ndarray, width: int) -> bytes:

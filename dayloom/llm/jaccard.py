@@ -30,6 +30,7 @@ SIGNATURE_BYTES = 5
 COORDINATES = 64          # groups whose counts make a point
 LEAF = 32                 # points in a leaf of the tree
 NEIGHBOURHOOD = 1500      # sets compared in one task; larger ones are compared by pairs of blocks
+PARTITIONS_PER_PART = 8     # each set sends few signatures
 EDGES = "a long, b long"
 
 
@@ -115,7 +116,7 @@ def shingle_sets(docs: DataFrame, size: int = SHINGLE) -> DataFrame:
 
 def neighbours(docs: DataFrame, size: int = SHINGLE, similar: int = SIMILAR) -> DataFrame:
     """Edges from each set to the least set that agrees with it on a group."""
-    parts = exchange.part_count(docs.sparkSession)
+    parts = exchange.part_count(docs.sparkSession, PARTITIONS_PER_PART)
 
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

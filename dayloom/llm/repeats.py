@@ -25,6 +25,7 @@ from dayloom.llm.corpus import documents, written
 WINDOW = 35
 BLOCK = (WINDOW + 1) // 2
 PROBE_BYTES, WINDOW_BYTES = 4, 8  # kept of a probe's and a full window's code
+PARTITIONS_PER_PART = 2
 HITS = "doc_key long, places binary"
 
 
@@ -54,7 +55,7 @@ def meeting_places(docs: DataFrame, starts: Callable, size: int, width: int,
     of the equal windows must start at a multiple of it. Windows that repeat
     within one slice are known to repeat, so two of them stand for the rest.
     """
-    parts = exchange.part_count(docs.sparkSession)
+    parts = exchange.part_count(docs.sparkSession, PARTITIONS_PER_PART)
     known_part = parts  # rows of places that need no comparison
 
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
