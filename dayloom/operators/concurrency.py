@@ -22,11 +22,12 @@ def _as_of(value: dt.datetime | str) -> F.Column:
 
 
 def clean_spans(df: DataFrame, start: str, end: str, as_of: dt.datetime | str) -> DataFrame:
-    """Drop spans with no start or ending before they start; an open end runs to ``as_of``."""
+    """Drop spans with no start or ending before they start; an open end runs to ``as_of``.
+
+    Open spans that start after ``as_of`` end before they start, and go as well.
+    """
     end_col = F.coalesce(F.col(end), _as_of(as_of))
-    return (df.filter(F.col(start).isNotNull()
-                      & (F.col(end).isNull() | (F.col(end) >= F.col(start))))
-            .withColumn(end, end_col))
+    return df.withColumn(end, end_col).filter(F.col(end) >= F.col(start))
 
 
 def concurrency_profile(spans: DataFrame, groups: Sequence[str], start: str, end: str,

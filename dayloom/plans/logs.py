@@ -40,8 +40,8 @@ def task_log_exceptions(spark: SparkSession, tables_dir: str) -> DataFrame:
         .alias("exception_type"),
         F.when(has_sep, F.expr("substr(_last, _sep + 2)")).alias("exception_message"))
     attempts = (read_table(spark, tables_dir, "task_runs")
-                .select("attempt_id", "pipeline_id", "task_id", "try_number",
-                        F.col("logical_date").alias("run_ts")).distinct())
+                .groupBy("pipeline_id", "task_id", "try_number", F.col("logical_date").alias("run_ts"))
+                .agg(F.max("attempt_id").alias("attempt_id")))
     return (exc.join(attempts, ["pipeline_id", "task_id", "try_number", "run_ts"], "left")
             .select("path", "seq", "attempt_id", "exception_type", "exception_message"))
 

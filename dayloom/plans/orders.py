@@ -206,10 +206,14 @@ BACKFILL_SCHEMA = T.StructType([
 def interval_totals(spark: SparkSession, docs: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
     """Totals of valid latest documents for every day in ``[start, end)``, empty days as 0.
 
+    An empty range has no days, so nothing stored is replaced.
+
     Only documents with some delivery in the range can have their latest one
     there, so the window runs over those doc_ids alone (a semi-join on a
     pruned, filter-pushed scan of the range).
     """
+    if end <= start:
+        return spark.createDataFrame([], "logical_date date, total_order_value double, documents bigint")
     in_range = (F.col("logical_date") >= F.lit(start)) & (F.col("logical_date") < F.lit(end))
     touched = docs.filter(in_range).select("doc_id").distinct()
     candidates = docs.join(touched, "doc_id", "left_semi")
@@ -333,7 +337,7 @@ def order_total_anomalies(spark: SparkSession, tables_dir: str, days: int = 7,
     z = F.when(F.col("baseline_sd") != 0,
                (F.col("total_order_value") - F.col("baseline_mean")) / F.col("baseline_sd"))
     return (stats.filter(F.col("_n") >= min_days).withColumn("z", z)
-            .filter(F.abs("z") > z_limit)
+            .filter((F.abs("z") > z_limit) & ~F.isnan("z"))
             .select("source", "logical_date", "total_order_value", "baseline_mean",
                     "baseline_sd", "z"))
 
@@ -358,44 +362,40 @@ def order_value_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- user tasks
 
-def _extract(payload: str) -> dict:
-    """Decode a payload the way a hand-written task would: ``json.loads``."""
-    import json
-    decoded = json.loads(payload)
-    if not isinstance(decoded, dict):
-        raise ValueError("an order document must be a JSON object")
-    return {str(k): float(v) for k, v in decoded.items()}
+ORDER_PROFILE = T.StructType([
+    T.StructField("largest_order", T.StringType()), T.StructField("refund_share", T.DoubleType())])
 
 
-def _transform(orders: dict) -> dict:
-    """Add the amounts from zero and name the result."""
-    total = 0
-    for value in orders.values():
-        total += value
-    return {"total_order_value": float(total)}
+def order_profile(payload: str) -> dict:
+    """The key of a document's largest order and the share of its value that was refunded."""
+    import json
+    amounts = json.loads(payload)
+    sold = sum(v for v in amounts.values() if v > 0)
+    refunded = -sum(v for v in amounts.values() if v < 0)
+    return {"largest_order": max(sorted(amounts), key=amounts.get),
+            "refund_share": refunded / sold if sold else None}
 
 
-def _load(total: float) -> str:
-    return "Total order value is: %.2f" % total
+def refund_level(refund_share: float | None) -> str | None:
+    """A word for how much of a document's value was refunded."""
+    if refund_share is None:
+        return None
+    return "none" if refund_share == 0 else "usual" if refund_share < 0.1 else "high"
 
 
 def apply_user_task(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Run plain Python task functions on every delivered document, chained.
+    """Run plain Python functions on every delivered document, the second on the first's output.
 
-    extract (payload -> map) -> transform (map -> named output
-    ``total_order_value``) -> load (total -> report line). A document the user
-    code cannot decode yields nulls for that row instead of failing the job.
+    The first returns two named outputs, the second one value. A document that
+    the functions can't handle yields nulls for that row instead of failing the job.
     """
     from dayloom.functions.tasks import task
-    summary = T.StructType([T.StructField("total_order_value", T.DoubleType())])
     docs = order_docs(spark, tables_dir).select("doc_id", "received_ts", "payload")
     return (docs
-            .transform(task(_extract, ["payload"], "orders",
-                            T.MapType(T.StringType(), T.DoubleType()), on_error="null"))
-            .transform(task(_transform, ["orders"], "summary", summary,
+            .transform(task(order_profile, ["payload"], "profile", ORDER_PROFILE,
                             multiple_outputs=True, on_error="null"))
-            .transform(task(_load, ["total_order_value"], "line", T.StringType(), on_error="null"))
-            .select("doc_id", "received_ts", "total_order_value", "line"))
+            .transform(task(refund_level, ["refund_share"], "refund_level", T.StringType(), on_error="null"))
+            .select("doc_id", "received_ts", "largest_order", "refund_share", "refund_level"))
 
 
 # ---------------------------------------------------------------- current table

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import io
 import zipfile
+import zlib
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
@@ -39,6 +40,10 @@ def _members(zf: zipfile.ZipFile) -> Iterator[tuple[str, bytes]]:
         yield name, zf.read(info)
 
 
+# What reading a damaged, truncated, encrypted or unsupported member raises.
+UNREADABLE = (zipfile.BadZipFile, zlib.error, OSError, ValueError, EOFError, RuntimeError)
+
+
 def archive_expand(df: DataFrame, content_col: str, keep: Sequence[str]) -> DataFrame:
     """One row per member of each readable archive: ``keep`` columns, member, size, content.
 
@@ -61,7 +66,7 @@ def archive_expand(df: DataFrame, content_col: str, keep: Sequence[str]) -> Data
                     continue
                 try:
                     members = list(_members(zf))
-                except (zipfile.BadZipFile, OSError, ValueError, EOFError, RuntimeError):
+                except UNREADABLE:
                     continue
                 if not members:
                     continue
@@ -93,7 +98,7 @@ def archive_status(df: DataFrame, content_col: str, keep: Sequence[str]) -> Data
                 if zf is not None:
                     try:
                         count = sum(1 for _ in _members(zf))
-                    except (zipfile.BadZipFile, OSError, ValueError, EOFError, RuntimeError) as exc:
+                    except UNREADABLE as exc:
                         state = f"unreadable: {exc}"
                 for c in keep:
                     out[c].append(cols[c][i])

@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from dayloom.functions.orderdoc import parse_order_payload, payload_reason_udf
 from dayloom.functions.timez import day_start
 from dayloom.session import shared_work_dir
-from dayloom.sources.tables import SCHEMAS
+from dayloom.sources.tables import SCHEMAS, table_path
 from dayloom.streaming.runner import drain_foreach_batch, table_stream
 
 RAW_SCHEMA = T.StructType([
@@ -19,8 +19,11 @@ RAW_SCHEMA = T.StructType([
 DAY_SCHEMA = T.StructType([
     T.StructField("logical_date", T.DateType()), T.StructField("total_order_value", T.DoubleType()),
     T.StructField("documents", T.LongType())])
+STORED_SCHEMA = T.StructType([
+    T.StructField("_row", T.StringType()), T.StructField("_day", T.DateType()),
+    T.StructField("batch", T.LongType())])
 SEEN_SCHEMA = T.StructType([
-    T.StructField("doc_id", T.LongType()), T.StructField("logical_date", T.DateType())])
+    T.StructField("doc_id", T.LongType()), T.StructField("batch", T.LongType())])
 OPEN_SCHEMA = T.StructType([
     T.StructField("logical_date", T.DateType()), T.StructField("total_order_value", T.DoubleType()),
     T.StructField("documents", T.LongType()), T.StructField("emitted", T.BooleanType())])
@@ -31,33 +34,50 @@ META_SCHEMA = T.StructType([T.StructField("max_received", T.TimestampType())])
 
 def split_valid(out: str):
     """A ``foreachBatch`` handler writing valid rows to ``out/raw`` and invalid ones to
-    ``out/quarantine``, each batch into its own ``batch=<id>`` folder (overwritten on replay)."""
+    ``out/quarantine``, each batch into its own ``batch=<id>`` folder (overwritten on replay).
+
+    Rows equal to one of an earlier batch are left out, however late they come.
+    ``out/seen`` holds a digest of every stored row by day of receipt, and only
+    the days of the batch are read from it.
+    """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = batch.withColumn("_d", parse_order_payload(F.col("payload")))
+        spark = batch.sparkSession
+        day = F.coalesce(F.to_date("received_ts"), F.lit("1970-01-01").cast("date"))
+        digest = F.sha2(F.to_json(F.struct(*batch.columns), {"ignoreNullFields": "false"}), 256)
+        rows = batch.distinct().withColumn("_day", day).withColumn("_row", digest).persist()
+        days = rows.agg(F.min("_day"), F.max("_day")).first()
+        if batch_id > 0 and days[0] is not None:
+            seen = (spark.read.schema(STORED_SCHEMA).parquet(f"{out}/seen")
+                    .filter((F.col("batch") < batch_id) & F.col("_day").between(*map(F.lit, days))))
+            new = rows.join(seen, ["_day", "_row"], "left_anti")
+        else:
+            new = rows
+        parsed = new.withColumn("_d", parse_order_payload(F.col("payload"))).persist()
         valid = parsed.filter(F.col("_d")["valid"]).select(
             "doc_id", "source", "logical_date", "received_ts", "payload",
             F.size(F.col("_d")["entries"]).cast("bigint").alias("entries"))
-        bad = (parsed.filter(~F.col("_d")["valid"]).drop("_d")
+        bad = (parsed.filter(~F.col("_d")["valid"]).drop("_d", "_day", "_row")
                .withColumn("reason", payload_reason_udf(F.col("payload"))))
         valid.write.mode("overwrite").parquet(f"{out}/raw/batch={batch_id}")
         bad.write.mode("overwrite").parquet(f"{out}/quarantine/batch={batch_id}")
+        parsed.select("_row", "_day").write.mode("overwrite").parquet(f"{out}/seen/batch={batch_id}")
+        parsed.unpersist()
+        rows.unpersist()
     return handle
 
 
-def ingest_order_docs(sdf: DataFrame, out: str, checkpoint: str, lateness: str = "1 day") -> None:
+def ingest_order_docs(sdf: DataFrame, out: str, checkpoint: str) -> None:
     """Load a stream of deliveries: exact repeat rows once, valid to raw, invalid to quarantine."""
-    deduped = (sdf.withWatermark("received_ts", lateness)
-               .dropDuplicatesWithinWatermark(list(SCHEMAS["order_docs"].fieldNames())))
-    drain_foreach_batch(deduped, split_valid(out), checkpoint)
+    drain_foreach_batch(sdf, split_valid(out), checkpoint)
 
 
 def stream_order_doc_ingest(spark: SparkSession, tables_dir: str,
                             out_dir: str | None = None) -> DataFrame:
     """Continuously load delivered order documents; returns the final raw table."""
     out = out_dir or shared_work_dir(spark, "stream_order_doc_ingest")
-    sdf = table_stream(spark, tables_dir, SCHEMAS["order_docs"], "order_docs.parquet")
+    sdf = table_stream(spark, table_path(tables_dir, "order_docs"), SCHEMAS["order_docs"])
     ingest_order_docs(sdf, out, f"{out}/checkpoint")
-    return spark.read.schema(RAW_SCHEMA).parquet(f"{out}/raw")
+    return spark.read.schema(RAW_SCHEMA).parquet(f"{out}/raw").select(RAW_SCHEMA.fieldNames())
 
 
 # ---------------------------------------------------------------- daily totals
@@ -74,8 +94,8 @@ def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> Data
 def daily_totals_handler(out: str, lateness_seconds: int = 86400, close_after_seconds: int = 86400):
     """A ``foreachBatch`` handler for per-day totals of first deliveries.
 
-    State lives in ``out/state/v=<batch id>`` (open days with partial totals,
-    doc_ids already seen for open days, greatest received_ts), derived only
+    State lives in ``out/seen`` (every doc_id delivered so far, by batch) and
+    ``out/state/v=<batch id>`` (open days with partial totals, greatest received_ts), derived only
     from the previous version and the batch, so a replayed batch rewrites the
     same version. The watermark is the greatest received_ts seen minus
     ``lateness``; a day is emitted once (to ``out/days/batch=<id>``) when the
@@ -85,9 +105,12 @@ def daily_totals_handler(out: str, lateness_seconds: int = 86400, close_after_se
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         prev = f"{out}/state/v={batch_id - 1}"
-        seen = _read_or_empty(spark, f"{prev}/seen", SEEN_SCHEMA)
-        days = _read_or_empty(spark, f"{prev}/days", OPEN_SCHEMA)
-        prev_max = _read_or_empty(spark, f"{prev}/meta", META_SCHEMA).first()
+        # Only the first batch may start without state; a lost state must fail, not restart from zero.
+        state = lambda path, schema: (spark.read.schema(schema).parquet(path) if batch_id > 0
+                                      else spark.createDataFrame([], schema))
+        seen = state(f"{out}/seen", SEEN_SCHEMA).filter(F.col("batch") < batch_id)
+        days = state(f"{prev}/days", OPEN_SCHEMA)
+        prev_max = state(f"{prev}/meta", META_SCHEMA).first()
         prev_max = prev_max[0] if prev_max else None
 
         close_at = lambda c: F.unix_micros(day_start(F.date_add(c, 1))) + (close_after_seconds * 1_000_000)
@@ -101,6 +124,7 @@ def daily_totals_handler(out: str, lateness_seconds: int = 86400, close_after_se
             .select("doc_id", F.col("f")["logical_date"].alias("logical_date"),
                     F.col("f")["payload"].alias("payload"))
             .join(seen.select("doc_id"), "doc_id", "left_anti"))
+        first.select("doc_id").write.mode("overwrite").parquet(f"{out}/seen/batch={batch_id}")
         if old_wm is not None:
             first = first.filter(close_at(F.col("logical_date")) > old_wm)
         parsed = first.withColumn("_d", parse_order_payload(F.col("payload")))
@@ -124,10 +148,6 @@ def daily_totals_handler(out: str, lateness_seconds: int = 86400, close_after_se
         (merged.filter(~F.col("_close"))
          .select("logical_date", "total_order_value", "documents", "emitted")
          .write.mode("overwrite").parquet(f"{nxt}/days"))
-        open_days = merged.filter(~F.col("_close")).select("logical_date")
-        (seen.unionByName(first.select("doc_id", "logical_date"))
-         .join(open_days, "logical_date", "left_semi")
-         .write.mode("overwrite").parquet(f"{nxt}/seen"))
         spark.createDataFrame([(new_max,)], META_SCHEMA).write.mode("overwrite").parquet(f"{nxt}/meta")
     return handle
 
@@ -140,7 +160,7 @@ def stream_daily_order_totals(spark: SparkSession, tables_dir: str,
                               out_dir: str | None = None) -> DataFrame:
     """Incremental daily totals of first deliveries; returns every day emitted so far."""
     out = out_dir or shared_work_dir(spark, "stream_daily_order_totals")
-    sdf = table_stream(spark, tables_dir, SCHEMAS["order_docs"], "order_docs.parquet")
+    sdf = table_stream(spark, table_path(tables_dir, "order_docs"), SCHEMAS["order_docs"])
     stream_daily_totals(sdf, out, f"{out}/checkpoint")
     emitted = _read_or_empty(spark, f"{out}/days", DAY_SCHEMA)
     return emitted.select("logical_date", "total_order_value", "documents")
