@@ -17,7 +17,7 @@ import numpy as np
 import tiktoken
 from tokenizers import Tokenizer
 
-KNOWN_WORDS = 1_000_000  # words kept per worker, about 150 MB; beyond it the memory starts afresh
+KNOWN_WORDS = 400_000  # words kept per worker, about 80 MB; beyond it the memory starts afresh
 RUN_WORDS = 2000  # unknown words encoded together
 # How byte-level vocabularies cut text into pieces before merging bytes.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
