@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 _BYTE = np.arange(256, dtype=np.uint8)
 # Words of white-space text: everything but space and the controls tab to carriage return.
