@@ -29,7 +29,7 @@ SIMILAR = 85              # percent of the union
 SIGNATURE_BYTES = 5
 COORDINATES = 64          # groups whose counts make a point
 LEAF = 32                 # points in a leaf of the tree
-NEIGHBOURHOOD = 1500      # sets compared in one task; larger ones are compared by pairs of blocks
+NEIGHBOURHOOD = 2500      # sets compared in one task; larger ones are compared by pairs of blocks
 PARTITIONS_PER_PART = 2
 EDGES = "a long, b long"
 
