@@ -215,9 +215,11 @@ def links(docs: DataFrame, sets: DataFrame, size: int = SHINGLE, similar: int =
     one_text = sets.groupBy("set_name").agg(F.min("doc_key").alias("doc_key"))
     blocks = near.groupBy("component").agg(F.ceil(F.count("*") / NEIGHBOURHOOD).alias("blocks"))
     own = F.pmod(F.xxhash64("node"), F.col("blocks"))
+    # A pair of blocks also compares the sets within each, so a block meets itself only if it is alone.
     members = (near.join(blocks, "component").join(one_text, near.node == one_text.set_name)
-               .select("doc_key", "component", own.alias("own"), F.explode(
+               .select("doc_key", "component", "blocks", own.alias("own"), F.explode(
                    F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other"))
+               .where("own != other OR blocks = 1")
                .select("doc_key", "component", F.least("own", "other").alias("low"),
                        F.greatest("own", "other").alias("high")))
     members = written(members.groupBy("doc_key").agg(
