@@ -4,7 +4,9 @@ Two documents link when their shingle sets have a Jaccard similarity of
 ``SIMILAR`` percent or more. Shingles are hashed into groups. Sets that link
 differ in at most ``d`` shingles, so with more than ``d`` groups they agree
 wholly on one: sets that agree on a group become neighbours, and only sets
-connected through neighbours can link. Within each such neighbourhood the sets'
+connected through neighbours can link. A passage that many texts share fills
+some groups alike in all of them. Sets that link agree on more groups than they
+need to, so each set leaves its most widely shared groups aside. Within each such neighbourhood the sets'
 group counts are points of an R-tree. The sum of the smaller coordinates of two
 points bounds the sets' overlap, and so does the sum against a tree node's
 greatest coordinates; pairs that pass are compared shingle by shingle, unless
@@ -31,6 +33,7 @@ COORDINATES = 64          # groups whose counts make a point
 LEAF = 32                 # points in a leaf of the tree
 NEIGHBOURHOOD = 2500      # sets compared in one task; larger ones are compared by pairs of blocks
 PARTITIONS_PER_PART = 2
+NEXT_CLASS = 1 << 31      # flag beside the number of spare groups
 EDGES = "a long, b long"
 
 
@@ -67,21 +70,23 @@ def size_classes(most: int, similar: int = SIMILAR) -> np.ndarray:
     return np.array([*bounds, bounds[-1] * 100 // similar + 1, 1 << 62])
 
 
-def signatures(sets: Shingles, similar: int = SIMILAR) -> tuple[np.ndarray, np.ndarray]:
-    """(row, code) of each set's shingle groups, for its size class and the next.
+def signatures(sets: Shingles, similar: int = SIMILAR) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(row, code, spare) of each set's shingle groups, for its size class and the next.
 
     Sets of one class meet in the next class's groups, sets of neighbouring
     classes in those of the larger. An empty group says little and is left out,
     unless the set has so few others that agreement on one isn't certain.
+    A set that links with this one agrees on more than ``spare`` groups of the
+    same class; those of the next class carry the flag ``NEXT_CLASS``.
     """
     bounds = size_classes(int(sets.size.max(initial=1)), similar)
     own = np.searchsorted(bounds, np.maximum(sets.size, 1), "right") - 1
-    rows, codes = [], []
+    rows, codes, spares = [], [], []
     for step in (0, 1):
         level = own + step
         greatest = bounds[level] - 1 + np.where(bounds[level + 1] < 1 << 61, bounds[level + 1] - 1, 0)
         differ = (100 - similar) * greatest // (100 + similar)
-        groups = np.where(sets.size > 0, differ + 1 + (differ > 0) + differ // 12, 0)
+        groups = np.where(sets.size > 0, differ + 1 + (differ > 0) + differ // 4, 0)
         first = np.concatenate([[0], np.cumsum(groups)])
         salt = flat.mix(level.astype(np.uint64) + np.uint64(1))
         hashed = flat.mix(sets.code ^ salt[sets.row])
@@ -90,14 +95,16 @@ def signatures(sets: Shingles, similar: int = SIMILAR) -> tuple[np.ndarray, np.n
         np.add.at(total, cell, flat.mix(hashed))
         filled[cell] = True
         row = np.repeat(np.arange(len(groups)), groups)
-        certain = np.bincount(row[filled], minlength=len(groups)) > differ
+        over = np.bincount(row[filled], minlength=len(groups)) - differ
+        certain = over > 0
         place = (np.arange(len(row)) - first[row]).astype(np.uint64)
         used = filled | ~certain[row]
         rows.append(row[used])
         codes.append(flat.mix(total + flat.mix(place + salt[row]))[used])
+        spares.append(np.clip(over - 1, 0, NEXT_CLASS - 1)[row[used]] + step * NEXT_CLASS)
     row = np.concatenate(rows)
     order = np.argsort(row, kind="stable")
-    return row[order], np.concatenate(codes)[order]
+    return row[order], np.concatenate(codes)[order], np.concatenate(spares)[order]
 
 
 def shingle_sets(docs: DataFrame, size: int = SHINGLE) -> DataFrame:
@@ -115,30 +122,45 @@ def shingle_sets(docs: DataFrame, size: int = SHINGLE) -> DataFrame:
 
 
 def neighbours(docs: DataFrame, size: int = SHINGLE, similar: int = SIMILAR) -> DataFrame:
-    """Edges from each set to the least set that agrees with it on a group."""
+    """Edges from each set to the least set that agrees with it on a group.
+
+    Groups are ranked by how many sets share them. Linked sets agree on more
+    groups than either can spare, so the rarest of these is left in both after
+    each set has dropped as many of its most shared groups as it can spare.
+    """
     parts = exchange.part_count(docs.sparkSession, PARTITIONS_PER_PART)
 
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in flat.text_slices(batch):
                 sets = Shingles(part.column("text"), size)
-                row, code = signatures(sets, similar)
+                row, code, spare = signatures(sets, similar)
                 once = np.zeros(len(sets.name), bool)  # copies within a slice say the same
                 once[np.unique(sets.name, return_index=True)[1]] = True
-                row, code = row[once[row]], code[once[row]]
-                yield exchange.packed(sets.name, row, np.zeros(len(row), np.int64), code, parts,
-                                      SIGNATURE_BYTES)
+                used = once[row]
+                yield exchange.packed(sets.name, row[used], spare[used], code[used], parts, SIGNATURE_BYTES)
 
-    def meet(table: pa.Table) -> pa.Table:
+    def meet(key: tuple, table: pa.Table) -> pa.Table:
         found = exchange.unpacked(table, SIGNATURE_BYTES)
         order = np.lexsort((found.owner, found.code))
-        code, owner = found.code[order], found.owner[order]
-        fresh = np.append(True, code[1:] != code[:-1])
-        least = owner[np.flatnonzero(fresh)][np.cumsum(fresh) - 1]
-        pairs = spanning_links(np.stack([owner, least], 1)[owner != least])
-        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
-
-    return docs.select("text").mapInArrow(scatter, exchange.PACKED).groupBy("part").applyInArrow(meet, EDGES)
+        code, owner, spare = found.code[order], found.owner[order], found.place[order]
+        fresh = np.append(True, (code[1:] != code[:-1]) | (owner[1:] != owner[:-1]))
+        code, owner, spare = code[fresh], owner[fresh], spare[fresh]
+        begin = np.flatnonzero(np.append(True, code[1:] != code[:-1]))
+        sharing = np.diff(np.append(begin, len(code)))
+        sharing = np.repeat(sharing, sharing)
+        met = sharing > 1
+        return pa.table({"set": owner[met], "group": code[met].astype(np.int64) * parts + key[0].as_py(),
+                         "spare": spare[met], "sharing": sharing[met]})
+
+    met = written(docs.select("text").mapInArrow(scatter, exchange.PACKED).groupBy("part").applyInArrow(
+        meet, "set long, group long, spare long, sharing long"), "shared-groups")
+    most_shared = Window.partitionBy("set", "spare").orderBy(F.desc("sharing"), "group")
+    kept = written(met.withColumn("rank", F.row_number().over(most_shared)).where(
+        F.col("rank") > F.col("spare") % NEXT_CLASS).select("set", "group"), "rarer-groups")
+    least = kept.groupBy("group").agg(F.min("set").alias("least"))
+    return kept.join(least, "group").where("set != least").select(
+        F.col("set").alias("a"), F.col("least").alias("b")).distinct()
 
 
 class CountTree:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 
 from dayloom.llm import components, jaccard
@@ -69,16 +70,34 @@ def test_one_of_each_group_stays(spark):
     assert kept.count() == 5
 
 
+def test_common_passages_hide_no_link_and_join_no_strangers(spark):
+    draw = random.Random(8)
+    passage = " ".join(f"p{i}" for i in range(40))
+    texts = [f"{t} {passage}" if draw.random() < 0.7 else t for t in edited_copies(draw, 50)]
+    strangers = [" ".join([passage, *(f"s{draw.randrange(10**6)}" for _ in range(200))]) for _ in range(40)]
+    rows = list(enumerate(texts + strangers))
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    got = {r.doc_id: r.component_id for r in jaccard.near_duplicates(docs).collect()}
+    assert [got[i] for i, _ in rows] == plain_components(rows)
+    names = {r.set_name for r in jaccard.shingle_sets(
+        docs.where(f"doc_id >= {len(texts)}").selectExpr("doc_id AS doc_key", "doc_id", "text")).collect()}
+    edges = jaccard.neighbours(docs).collect()
+    assert sum(e.a in names for e in edges) < len(strangers) / 4
+
+
 def test_linked_sets_share_a_signature():
     draw = random.Random(3)
     texts = edited_copies(draw, 150)
     sets = jaccard.Shingles(jaccard.pa.array(texts))
-    row, code = jaccard.signatures(sets)
+    row, code, spare = jaccard.signatures(sets)
     own = [set(code[row == i].tolist()) for i in range(len(texts))]
     plain = [shingles(t) for t in texts]
     for i in range(len(texts)):
         for j in range(i):
             assert not similar(plain[i], plain[j]) or own[i] & own[j]
+            if similar(plain[i], plain[j]):
+                both = spare[(row == i) & np.isin(code, list(own[j]))]
+                assert any((both == s).sum() > s % jaccard.NEXT_CLASS for s in set(both.tolist()))
 
 
 def test_components_of_chains_and_stars(spark):
