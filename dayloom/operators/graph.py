@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from dayloom.session import checkpoint_dir
 
+ROUNDS_APART = 16  # rounds whose rows stay in files of their own before they are merged
 
 
 def _cut(df: DataFrame, round_no: int) -> DataFrame:
@@ -43,6 +44,7 @@ def topological_levels(nodes: DataFrame, edges: DataFrame, graph: Sequence[str])
     ``nodes``: ``graph + [node]``; ``edges``: ``graph + [src, dst]`` (distinct).
     """
     g = list(graph)
+    edges = _cut(edges, 0)  # every round reads them
     indeg = edges.groupBy(*g, F.col("dst").alias("node")).agg(F.count("*").alias("indeg"))
     frontier = (nodes.join(indeg, [*g, "node"], "left_anti")
                 .select(*g, "node", F.lit(0).alias("depth")))
@@ -62,7 +64,9 @@ def topological_levels(nodes: DataFrame, edges: DataFrame, graph: Sequence[str])
                  .filter(F.col("_in") == F.col("_ok"))
                  .select(*g, "node", F.lit(k).alias("depth")))
         frontier = _cut(ready, k)
-        levels = _cut(levels.unionByName(frontier), k)
+        levels = levels.unionByName(frontier)
+        if k % ROUNDS_APART == 0:
+            levels = _cut(levels, k)
     return levels
 
 
@@ -72,9 +76,9 @@ def reachable_pairs(edges: DataFrame, graph: Sequence[str]) -> DataFrame:
     Terminates on cyclic graphs too (a node on a cycle reaches itself).
     """
     g = list(graph)
-    base = edges.select(*g, "src", "dst").distinct()
+    base = _cut(edges.select(*g, "src", "dst").distinct(), 0)
     step_edges = base.withColumnRenamed("src", "_mid").withColumnRenamed("dst", "_to")
-    reach = _cut(base, 0)
+    reach = base
     delta = reach
     k = 0
     while not delta.isEmpty():
@@ -82,7 +86,9 @@ def reachable_pairs(edges: DataFrame, graph: Sequence[str]) -> DataFrame:
         step = (delta.withColumnRenamed("dst", "_mid").join(step_edges, [*g, "_mid"])
                 .select(*g, "src", F.col("_to").alias("dst")).distinct())
         delta = _cut(step.join(reach, [*g, "src", "dst"], "left_anti"), k)
-        reach = _cut(reach.unionByName(delta), k)
+        reach = reach.unionByName(delta)
+        if k % ROUNDS_APART == 0:
+            reach = _cut(reach, k)
     return reach
 
 
