@@ -13,6 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
 FEWEST_PARTS = 12
@@ -77,15 +78,18 @@ def packed(keys: np.ndarray, row: np.ndarray, place: np.ndarray, code: np.ndarra
 
 def unpacked(table: pa.Table, width: int) -> Entries:
     """All entries of one part."""
-    owners, places, codes = [], [], []
+    size = (pc.sum(pc.binary_length(table.column("codes"))).as_py() or 0) // width
+    found = Entries(np.empty(size, np.int64), np.empty(size, np.int64), np.empty(size, np.uint64))
+    begin = 0
     for batch in table.to_batches():
-        for owner, count, code, place in zip(*(batch.column(c).to_pylist()
-                                               for c in ("owners", "counts", "codes", "places"))):
-            counts = _values(count, 4).astype(np.int64)
-            step = _values(place, 4).astype(np.int64)
-            reached = np.cumsum(step)
+        for owner, count, code, place in zip(*(batch.column(c) for c in ("owners", "counts", "codes", "places"))):
+            counts = _values(count.as_py(), 4).astype(np.int64)
+            reached = np.cumsum(_values(place.as_py(), 4).astype(np.int64))
             heads = np.cumsum(counts) - counts
-            places.append(reached - np.repeat(reached[heads] - step[heads], counts))
-            owners.append(np.repeat(np.frombuffer(owner, "<i8"), counts))
-            codes.append(_values(code, width))
-    return Entries(*map(np.concatenate, (owners, places, codes)))
+            before = np.append(0, reached)[heads]  # steps of the owners before
+            end = begin + len(reached)
+            found.place[begin:end] = reached - np.repeat(before, counts)
+            found.owner[begin:end] = np.repeat(np.frombuffer(owner.as_py(), "<i8"), counts)
+            found.code[begin:end] = _values(code.as_py(), width)
+            begin = end
+    return found

@@ -20,6 +20,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SLICE_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18  # bytes whose word codes are worked out at once
 
 _BYTE = np.arange(256, dtype=np.uint8)
 # Words of white-space text: everything but space and the controls tab to carriage return.
@@ -107,6 +108,17 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw[bounds[0]:bounds[-1]], bounds - bounds[0]
 
 
+def _word_codes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Code of each word; a long text is worked through in blocks, since this takes 50 bytes a byte."""
+    code = np.zeros(len(start), np.uint64)
+    cuts = [0, *(np.flatnonzero(np.diff(start // BLOCK_BYTES)) + 1), len(start)]
+    for a, b in zip(cuts[:-1], cuts[1:]):
+        if a < b:
+            low, high = start[a], end[b - 1]
+            code[a:b] = Rolling(_BYTE_CODE[data[low:high]]).code(start[a:b] - low, end[a:b] - low)
+    return mix(code + (end - start).astype(np.uint64))
+
+
 def words(column: pa.Array, kind: np.ndarray = SPACED, lower: bool = False) -> Words:
     """All words of a column of texts: maximal runs of bytes of ``kind``."""
     data, bounds = text_bytes(column)
@@ -126,8 +138,7 @@ def words(column: pa.Array, kind: np.ndarray = SPACED, lower: bool = False) -> W
     start, end = np.flatnonzero(begins), np.flatnonzero(ends)
     first = np.searchsorted(start, bounds)
     row = np.repeat(np.arange(len(bounds) - 1), np.diff(first))
-    code = Rolling(_BYTE_CODE[data]).code(start, end) + (end - start).astype(np.uint64)
-    return Words(data, bounds, start, end, row, first, mix(code))
+    return Words(data, bounds, start, end, row, first, _word_codes(data, start, end))
 
 
 def per_row(flags: np.ndarray, first: np.ndarray) -> np.ndarray:

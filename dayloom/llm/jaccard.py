@@ -32,7 +32,7 @@ SIGNATURE_BYTES = 5
 COORDINATES = 64          # groups whose counts make a point
 LEAF = 32                 # points in a leaf of the tree
 NEIGHBOURHOOD = 2500      # sets compared in one task; larger ones are compared by pairs of blocks
-PARTITIONS_PER_PART = 2
+PARTITIONS_PER_PART = 1
 NEXT_CLASS = 1 << 31      # flag beside the number of spare groups
 EDGES = "a long, b long"
 
@@ -143,7 +143,8 @@ def neighbours(docs: DataFrame, size: int = SHINGLE, similar: int = SIMILAR) ->
     def meet(key: tuple, table: pa.Table) -> pa.Table:
         found = exchange.unpacked(table, SIGNATURE_BYTES)
         order = np.lexsort((found.owner, found.code))
-        code, owner, spare = found.code[order], found.owner[order], found.place[order]
+        owner, spare, code = (column[order] for column in found)
+        del found, order  # a part takes most of a task's memory
         fresh = np.append(True, (code[1:] != code[:-1]) | (owner[1:] != owner[:-1]))
         code, owner, spare = code[fresh], owner[fresh], spare[fresh]
         begin = np.flatnonzero(np.append(True, code[1:] != code[:-1]))
