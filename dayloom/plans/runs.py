@@ -28,12 +28,19 @@ EXTRACT_AS_OF = dt.datetime(2026, 3, 31, 6, 0, 0)
 FAILED_TRY = ("failed", "up_for_retry")
 
 
+def attempt_rows(spark: SparkSession, tables_dir: str, *cols: str) -> DataFrame:
+    """Rows of ``task_runs`` restricted to ``cols`` (all columns when empty), repeated rows included.
+
+    Enough where copies of a row cannot change the result, such as the least,
+    greatest or latest of a group; it saves the shuffle of ``attempts``.
+    """
+    runs = read_table(spark, tables_dir, "task_runs")
+    return runs.select("attempt_id", *[c for c in cols if c != "attempt_id"]) if cols else runs
+
+
 def attempts(spark: SparkSession, tables_dir: str, *cols: str) -> DataFrame:
     """Distinct attempts of ``task_runs`` restricted to ``cols`` (all columns when empty)."""
-    runs = read_table(spark, tables_dir, "task_runs")
-    if cols:
-        runs = runs.select("attempt_id", *[c for c in cols if c != "attempt_id"])
-    return runs.distinct()
+    return attempt_rows(spark, tables_dir, *cols).distinct()
 
 
 def _latest_order() -> list[Column]:
@@ -59,8 +66,8 @@ def latest_task_attempts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dag_run_states(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each pipeline run's overall state and span, from its instances' latest attempts."""
-    runs = attempts(spark, tables_dir, "pipeline_id", "task_id", "run_id", "logical_date",
-                    "try_number", "state", "start_ts", "end_ts")
+    runs = attempt_rows(spark, tables_dir, "pipeline_id", "task_id", "run_id", "logical_date",
+                        "try_number", "state", "start_ts", "end_ts")
     w_all = Window.partitionBy(*INSTANCE)
     per_instance = (runs
                     .withColumn("_first_start", F.min("start_ts").over(w_all))
@@ -131,8 +138,8 @@ def latest_missing_interval(spark: SparkSession, tables_dir: str,
 
 def sla_misses(spark: SparkSession, tables_dir: str, as_of: dt.datetime = EXTRACT_AS_OF) -> DataFrame:
     """Task instances whose deadline passed with no success finishing by then."""
-    runs = attempts(spark, tables_dir, "pipeline_id", "task_id", "run_id", "logical_date",
-                    "state", "end_ts")
+    runs = attempt_rows(spark, tables_dir, "pipeline_id", "task_id", "run_id", "logical_date",
+                        "state", "end_ts")
     slas = (read_table(spark, tables_dir, "pipeline_tasks")
             .filter(F.col("sla_seconds").isNotNull())
             .select("pipeline_id", "task_id", "sla_seconds").distinct())
@@ -172,7 +179,7 @@ def task_run_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def retry_rate_by_operator(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of task instances per operator type that needed more than one try."""
-    runs = attempts(spark, tables_dir, *INSTANCE, "operator", "try_number")
+    runs = attempt_rows(spark, tables_dir, *INSTANCE, "operator", "try_number")
     per_instance = (runs.groupBy(*INSTANCE, "operator").agg(F.max("try_number").alias("top"))
                     .filter(F.col("top") >= 1))
     return (per_instance.groupBy("operator")
@@ -229,7 +236,7 @@ def queue_wait_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def success_rate_trend(spark: SparkSession, tables_dir: str, days: int = 7) -> DataFrame:
     """Daily success rate of finished task instances per pipeline, with a trailing mean."""
-    runs = attempts(spark, tables_dir, *INSTANCE, "logical_date", "try_number", "state")
+    runs = attempt_rows(spark, tables_dir, *INSTANCE, "logical_date", "try_number", "state")
     latest = latest_per_key(runs, INSTANCE, _latest_order())
     daily = (latest.filter(F.col("state").isin("success", "failed"))
              .groupBy("pipeline_id", F.to_date("logical_date").alias("day"))
@@ -252,7 +259,7 @@ def keep_last_attempts(spark: SparkSession, tables_dir: str, n: int = 30) -> Dat
 
 def recent_dag_runs(spark: SparkSession, tables_dir: str, n: int = 25) -> DataFrame:
     """The ``n`` most recent runs of each pipeline with their instances' outcomes."""
-    runs = attempts(spark, tables_dir, *INSTANCE, "logical_date", "try_number", "state")
+    runs = attempt_rows(spark, tables_dir, *INSTANCE, "logical_date", "try_number", "state")
     latest = latest_per_key(runs, INSTANCE, _latest_order())
     per_run = (latest.groupBy("pipeline_id", "run_id")
                .agg(F.max("logical_date").alias("logical_date"), F.count("*").alias("tasks"),
@@ -299,7 +306,8 @@ def pool_peak_concurrency(spark: SparkSession, tables_dir: str,
 def peak_run_concurrency(spark: SparkSession, tables_dir: str, limit: int = 16,
                          as_of: dt.datetime = EXTRACT_AS_OF) -> DataFrame:
     """Most runs of one pipeline active at once; a run spans its attempts' spans."""
-    spans = _spans(spark, tables_dir, as_of, "pipeline_id", "run_id")
+    rows = attempt_rows(spark, tables_dir, "pipeline_id", "run_id", "start_ts", "end_ts")
+    spans = clean_spans(rows, "start_ts", "end_ts", as_of)
     run_spans = spans.groupBy("pipeline_id", "run_id").agg(
         F.min("start_ts").alias("start_ts"), F.max("end_ts").alias("end_ts"))
     return (peak_concurrency(run_spans, ["pipeline_id"], "start_ts", "end_ts")
