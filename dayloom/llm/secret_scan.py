@@ -36,6 +36,8 @@ CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 ENCODINGS = [
     ("hex", "^[0-9A-Fa-f]+$", DIGITS + "abcdef"),
     ("base32", "^[A-Z2-7]+$", CAPITALS + "234567"),
+    ("lower36", "^[a-z0-9]+$", DIGITS + CAPITALS.lower()),
+    ("upper36", "^[A-Z0-9]+$", DIGITS + CAPITALS),
     ("base62", "^[A-Za-z0-9]+$", DIGITS + CAPITALS + CAPITALS.lower()),
     ("base64", "", CAPITALS + CAPITALS.lower() + DIGITS + "+/"),
 ]

@@ -56,6 +56,20 @@ def test_repetitive_tokens_are_ordinary(spark):
     assert len(hit & set(range(50))) >= 44 and not hit - set(range(50))
 
 
+def test_random_keys_of_every_alphabet_are_found(spark):
+    draw = random.Random(13)
+    words = ["archive", "report", "monthly", "license", "clause", "open", "source", "index", "version"]
+    plain = ["-".join(draw.choices(words, k=7)) + f"-{draw.randrange(10)}" for _ in range(600)]
+    keys = {name: ["".join(draw.choices(alphabet, k=64)) for _ in range(40)]
+            for name, _, alphabet in secret_scan.ENCODINGS}
+    rows = [("plain", t) for t in plain] + [(name, k) for name, own in keys.items() for k in own]
+    found = secret_scan.scanned(spark.createDataFrame(rows, "kind string, text string"))
+    marked = secret_scan.with_secrets(found, secret_scan.ordinary_bins(found)).collect()
+    hits = {name: sum(bool(r._secrets) for r in marked if r.kind == name) for name in ["plain", *keys]}
+    assert hits.pop("plain") <= 12 and min(hits.values()) >= 36, hits
+    assert {"lower36", "upper36"} <= set(hits)
+
+
 def test_redaction_keeps_rows_and_other_text(spark):
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(made_up_texts())],
                                  "doc_id long, text string, kind string")
