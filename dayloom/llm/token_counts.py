@@ -2,8 +2,8 @@
 
 The best split of a word has the greatest sum of piece scores. An Aho-Corasick
 automaton lists the vocabulary entries that end at each character; dynamic
-programming carries the best score and its number of pieces. Each distinct word
-is split once per worker.
+programming carries the best score and its number of pieces. Each distinct word,
+with all spaces before it, is split once per worker.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from __future__ import annotations
 import functools
 import math
 import os
+import re
 from collections.abc import Iterator
 
 import ahocorasick
@@ -23,6 +24,7 @@ from dayloom.llm import flat
 from dayloom.llm.corpus import documents
 
 SPACE = "▁"
+WORD = re.compile(" *[^ ]+| +")  # pieces may hold a run of spaces, but none after another character
 UNKNOWN = "<unk>"
 UNKNOWN_PENALTY = 10.0    # an unknown character scores this much below the worst piece
 KNOWN_WORDS = 1_000_000   # words kept per worker; beyond it the memory starts afresh
@@ -78,11 +80,9 @@ class UnigramCounter:
             return 0
         if len(self._words) > KNOWN_WORDS:
             self._words = {}
-        parts, known = text.split(" "), self._words
-        if not parts[0]:
-            del parts[0]
+        parts, known = WORD.findall(text if text[0] == " " else " " + text), self._words
         for word in set(parts).difference(known):
-            known[word] = self.split_size(SPACE + word)
+            known[word] = self.split_size(word.replace(" ", SPACE))
         return sum([known[word] for word in parts])
 
 
