@@ -1,12 +1,14 @@
 """Find credentials in texts by form and by randomness.
 
 Assignments, access keys and long hexadecimal strings are found by pattern.
-Other tokens of key-like characters are tested for randomness in the encoding
-their characters suggest: chi-squared uniformity of the alphabet, runs above
-and below its middle, and correlation of neighbouring characters. Tokens of
-like length are judged together: the Benjamini-Hochberg rule sets which are
-ordinary text at a given false-discovery rate, and the rest count as random.
-Everything runs in DataFrame operations.
+Other tokens of key-like characters are compared with ordinary text: how much
+likelier is a token as a random string in the encoding its characters suggest
+than as words with the letter pairs of the whole corpus? Tokens of like length
+are judged together: the Benjamini-Hochberg rule sets which are secrets, so that
+a given share of them at most is ordinary text. Patterned tokens are no secrets;
+they fail chi-squared uniformity of the alphabet, runs above and below its
+middle, or correlation of neighbouring characters. Everything runs in DataFrame
+operations.
 """
 
 from __future__ import annotations
@@ -28,7 +30,8 @@ MIN_VALUE = 6
 
 TOKEN = "[A-Za-z0-9+/_-]{20,}"
 MIN_BITS = 96            # shorter tokens give the tests too little to tell
-ORDINARY_RATE = 0.05     # share of random tokens that may be taken for ordinary text
+FALSE_RATE = 0.05        # share of the tokens called secrets that may be ordinary text
+PATTERNED = 1e-4         # random tokens look less random than this once in 10,000 times
 WORST_BIN = 200          # p-values are kept as tenths of their negative decimal logarithm
 DIGITS = "0123456789"
 CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -41,6 +44,21 @@ ENCODINGS = [
     ("base62", "^[A-Za-z0-9]+$", DIGITS + CAPITALS + CAPITALS.lower()),
     ("base64", "", CAPITALS + CAPITALS.lower() + DIGITS + "+/"),
 ]
+# Symbols of ordinary text: 0 for a word's edge, 1 to 26 for letters of either case, 27 for digits.
+SYMBOLS = 28
+UNSEEN = 0.1             # share of a symbol's successors that is spread over all symbols
+SEPARATOR_BITS = 2.0     # one of four
+DIGIT_BITS = math.log2(10)
+NAME_BITS = 10.0         # names and abbreviations are less usual than their letter pairs tell
+CASE_BITS = {"first": 1.0, "same": math.log2(8 / 7), "changed": 3.0}
+# Counted with the corpus, so that a handful of texts has ordinary words to compare with.
+COMMON_WORDS = """
+the of and to in is for that with as are this be from or by not on it at which have an was can all may
+will when each more other than used one file data time text work name value system user number first
+people into between because through under about where should could would these their there what after
+before without version license software package project general public source build test index install
+library request server client config update release download documentation support development
+information management community""".split()
 SECRETS = "_secrets"
 REPLACEMENT = "[secret]"
 SPANS = "array<struct<begin:int,kind:int,end:int>>"
@@ -74,8 +92,42 @@ def upper_tail(z: Column) -> Column:
     return series * F.exp(-z * z / 2) / 2
 
 
-def randomness_bin(value: Column) -> Column:
-    """How strongly a token departs from random text in its encoding, as a p-value bin."""
+def symbols(value: Column) -> Column:
+    """Symbols of a string's characters."""
+    return F.transform(F.split(value, ""), lambda c: F.when(c.between("0", "9"), SYMBOLS - 1).otherwise(
+        F.instr(F.lit(CAPITALS), F.upper(c))))
+
+
+def ordinary_text(docs: DataFrame) -> list[float]:
+    """Bits that each symbol costs after each other one in the words of ``docs``.
+
+    Runs of 20 characters or more may be keys and are left out. The counts have
+    784 rows at any corpus size.
+    """
+    words = docs.select(F.explode(F.split("text", "[^A-Za-z0-9]+")).alias("word")).where(
+        F.length("word").between(1, 19))
+    edge = F.array(F.lit(0))
+    coded = words.groupBy("word").count().select(
+        "count", F.concat(edge, symbols(F.col("word")), edge).alias("s"))
+    pairs = coded.select("count", F.explode(F.arrays_zip(F.slice("s", F.lit(1), F.size("s") - 1).alias("a"),
+                                                         F.slice("s", F.lit(2), F.size("s") - 1).alias("b"))).alias("p"))
+    seen = [[0] * SYMBOLS for _ in range(SYMBOLS)]
+    for r in pairs.groupBy("p.a", "p.b").agg(F.sum("count").alias("n")).collect():
+        seen[r.a][r.b] = r.n
+    for word in COMMON_WORDS:
+        places = [0, *(ord(c) - ord("a") + 1 for c in word), 0]
+        for a, b in zip(places, places[1:]):
+            seen[a][b] += 1
+    seen[0][0] = sum(seen[0]) // 8  # separators in a row
+    return [-math.log2((1 - UNSEEN) * n / max(sum(row), 1) + UNSEEN / SYMBOLS) for row in seen for n in row]
+
+
+def secret_bin(value: Column, costs: list[float]) -> Column:
+    """How unlikely ordinary text is to look as random as a token does, as a p-value bin.
+
+    Ordinary text is ``x`` times likelier as a random string than as words with a
+    probability of ``1 / x`` at most, whatever its length.
+    """
     encoded = F.translate(value, "-_", "+/")
     name = F.lit(ENCODINGS[-1][2])
     for _, form, alphabet in reversed(ENCODINGS[:-1]):
@@ -85,6 +137,7 @@ def randomness_bin(value: Column) -> Column:
     named = lambda column, use: F.element_at(F.transform(F.array(column), use), 1)
 
     def tests(x: Column) -> Column:
+        """Probability that a random string departs as much from uniformity."""
         size, width = F.size(x.codes).cast("double"), F.length(x.alphabet).cast("double")
         counts = F.transform(F.array_distinct(x.codes), lambda c: F.size(F.filter(x.codes, lambda y: y == c)))
         squares = F.aggregate(counts, F.lit(0.0), lambda a, c: a + c * c)
@@ -103,19 +156,41 @@ def randomness_bin(value: Column) -> Column:
         serial = F.aggregate(pairs, F.lit(0.0), lambda a, p: a + (p.a - mean) * (p.b - mean))
         correlation = serial / F.greatest(square, F.lit(1e-9)) * F.sqrt(size)
         one_letter = (high == 0) | (low == 0)
-        p = F.least(upper_tail(F.greatest(chi, F.lit(0.0))),
-                    F.when(one_letter, 0.0).otherwise(2 * upper_tail(F.abs(runs - expected) / spread)),
-                    2 * upper_tail(F.abs(correlation)))
-        tenths = F.floor(-10 * F.log10(F.greatest(F.least(3 * p, F.lit(1.0)), F.lit(10.0 ** (-WORST_BIN / 10)))))
-        return F.least(tenths, F.lit(WORST_BIN)).cast("int")
+        return 3 * F.least(upper_tail(F.greatest(chi, F.lit(0.0))),
+                           F.when(one_letter, 0.0).otherwise(2 * upper_tail(F.abs(runs - expected) / spread)),
+                           2 * upper_tail(F.abs(correlation)))
+
+    # A literal array, so that a cost is found by its place.
+    table = F.split(F.lit(",".join(f"{x:.4f}" for x in costs)), ",").cast("array<double>")
+
+    def bits(x: Column) -> Column:
+        """Bits by which a token is shorter as a random string than as ordinary text."""
+        capital = F.transform(F.split(value, ""), lambda c: c.between("A", "Z"))
+        after = F.arrays_zip(F.concat(F.array(F.lit(0)), x.symbols).alias("a"),
+                             F.concat(x.symbols, F.array(F.lit(0))).alias("b"),
+                             F.concat(F.array(F.lit(False)), capital).alias("was"),
+                             F.concat(capital, F.array(F.lit(False))).alias("now"))
+        letter = lambda s: s.between(1, SYMBOLS - 2)
+        own = lambda p: F.when(p.b == SYMBOLS - 1, DIGIT_BITS).when(p.b == 0, SEPARATOR_BITS).when(
+            ~letter(p.a), CASE_BITS["first"]).when(p.was == p.now, CASE_BITS["same"]).otherwise(CASE_BITS["changed"])
+        words = F.aggregate(after, F.lit(0.0), lambda a, p: a + F.get(x.costs, p.a * SYMBOLS + p.b) + own(p))
+        # The last step only ends the token; no separator is chosen there.
+        return words - SEPARATOR_BITS - NAME_BITS - F.length(value) * F.log2(F.length(x.alphabet))
 
     codes = lambda x: F.transform(F.split(x.plain, ""), lambda c: F.instr(x.alphabet, c))
-    return named(F.struct(plain.alias("plain"), name.alias("alphabet")), lambda x: named(
-        F.struct(codes(x).alias("codes"), x.alphabet.alias("alphabet")), tests))
+    random = lambda x: named(F.struct(codes(x).alias("codes"), x.alphabet.alias("alphabet")), tests)
+    tenths = lambda x: F.floor(F.greatest(F.least(bits(x) * 10 * math.log10(2), F.lit(WORST_BIN)), F.lit(0)))
+    return named(F.struct(plain.alias("plain"), name.alias("alphabet"), symbols(value).alias("symbols"),
+                          table.alias("costs")),
+                 lambda x: F.when(random(x) >= PATTERNED, tenths(x)).otherwise(0).cast("int"))
 
 
 def scanned(docs: DataFrame) -> DataFrame:
-    """Add ``_found`` (spans by pattern) and ``_tokens`` (tested tokens) to every row."""
+    """Add ``_found`` (spans by pattern) and ``_tokens`` (tested tokens) to every row.
+
+    The words of all rows are counted first, in a pass of their own.
+    """
+    costs = ordinary_text(docs)
     spans = lambda found, kind: F.transform(found, lambda m: F.struct(
         m.begin.alias("begin"), F.lit(kind).alias("kind"), m.end.alias("end")))
     assigned = F.filter(located(ASSIGN, 2), lambda m: F.length(m.value) >= MIN_VALUE)
@@ -125,13 +200,13 @@ def scanned(docs: DataFrame) -> DataFrame:
             m.value.rlike(ENCODINGS[1][1]), 5).otherwise(6) >= MIN_BITS)
     tokens = F.transform(F.filter(located(TOKEN), mixed), lambda m: F.struct(
         m.begin.alias("begin"), m.end.alias("end"),
-        F.floor(F.log2(F.length(m.value))).cast("int").alias("size"), randomness_bin(m.value).alias("bin")))
+        F.floor(F.log2(F.length(m.value))).cast("int").alias("size"), secret_bin(m.value, costs).alias("bin")))
     return (docs.withColumn("_found", F.coalesce(keys, F.array().cast(SPANS)))
             .withColumn("_tokens", F.coalesce(tokens, F.array().cast(TOKENS))))
 
 
 def ordinary_bins(found: DataFrame) -> dict[int, int]:
-    """For each length class, the bin from which tokens count as ordinary text.
+    """For each length class, the last bin of ordinary text; a class without secrets has none.
 
     The counts per class and bin have at most a few thousand rows at any corpus size.
     """
@@ -142,8 +217,8 @@ def ordinary_bins(found: DataFrame) -> dict[int, int]:
         total, worse = sum(own.values()), 0
         for place in sorted(own, reverse=True):
             worse += own[place]
-            if 10 ** (-place / 10) <= ORDINARY_RATE * worse / total:
-                limits[size] = place
+            if 10 ** (-place / 10) <= FALSE_RATE * worse / total:
+                limits[size] = place - 1
     return limits
 
 
@@ -152,10 +227,10 @@ def with_secrets(found: DataFrame, limits: dict[int, int]) -> DataFrame:
 
     A random token that overlaps a span found by pattern adds nothing and is left out.
     """
-    ordinary_from = lambda t: F.coalesce(
-        *[F.when(t.size == size, place) for size, place in limits.items()], F.lit(WORST_BIN + 1))
+    ordinary_to = lambda t: F.coalesce(
+        *[F.when(t.size == size, place) for size, place in limits.items()], F.lit(WORST_BIN))
     free = lambda t: ~F.exists("_found", lambda s: (s.begin < t.end) & (t.begin < s.end))
-    random = F.transform(F.filter("_tokens", lambda t: (t.bin < ordinary_from(t)) & free(t)), lambda t: F.struct(
+    random = F.transform(F.filter("_tokens", lambda t: (t.bin > ordinary_to(t)) & free(t)), lambda t: F.struct(
         t.begin.alias("begin"), F.lit(3).alias("kind"), t.end.alias("end")))
     return found.withColumn(SECRETS, F.array_sort(F.concat("_found", random))).drop("_tokens")
 

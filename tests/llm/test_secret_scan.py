@@ -70,6 +70,17 @@ def test_random_keys_of_every_alphabet_are_found(spark):
     assert {"lower36", "upper36"} <= set(hits)
 
 
+def test_ordinary_tokens_stay_in_texts(spark, data_root):
+    names = ["org/licenses/BSD-3-Clause", "BSD-3-Clause-Open-MPI", "docs/release-notes-2024", "com/project/pull/185",
+             "org/3/library/functions", "Terminal256Formatter", "update_requirements39", "python3-setuptools-common"]
+    key = base64.b64encode(random.Random(14).randbytes(24)).decode()
+    texts = [f"see {name} for more" for name in names] + [f"key {key} end"]
+    corpus = spark.read.parquet(f"{data_root}/sf0.001/documents.parquet").selectExpr("doc_id + 1000 AS doc_id", "text")
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").unionByName(corpus)
+    clean = secret_scan.redacted(docs).where("doc_id < 1000")
+    assert [r.text for r in clean.orderBy("doc_id").collect()] == texts[:-1] + ["key [secret] end"]
+
+
 def test_redaction_keeps_rows_and_other_text(spark):
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(made_up_texts())],
                                  "doc_id long, text string, kind string")
