@@ -22,6 +22,11 @@ def pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/pages.parquet")
 
 
+def embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vectors of texts: ``vec_id`` and ``embedding``."""
+    return spark.read.parquet(f"{tables_dir.rstrip('/')}/embeddings.parquet")
+
+
 def written(frame: DataFrame, purpose: str) -> DataFrame:
     """Write a frame below the shared checkpoint folder and read it back.
 

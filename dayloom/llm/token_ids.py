@@ -17,7 +17,8 @@ import numpy as np
 import tiktoken
 from tokenizers import Tokenizer
 
-KNOWN_WORDS = 400_000  # words kept per worker, about 80 MB; beyond it the memory starts afresh
+KNOWN_BYTES = 80 << 20  # size of the words kept per worker; beyond it the memory starts afresh
+WORD_BYTES = 180  # what a kept word takes besides its characters and ids
 RUN_WORDS = 2000  # unknown words encoded together
 # How byte-level vocabularies cut text into pieces before merging bytes.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -44,10 +45,12 @@ def as_bytes(piece: str) -> bytes:
 class Encoder:
     """Ids of texts as little-endian unsigned 32-bit bytes."""
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, special_as_text: bool = False):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_file(path)
+        self._tokenizer.encode_special_tokens = special_as_text
         self._words: dict[str, bytes] = {}
+        self._size = 0
         self._special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
         ranks = {as_bytes(piece): i for piece, i in self._tokenizer.get_vocab(False).items()
                  if piece not in self._special}
@@ -59,27 +62,30 @@ class Encoder:
         found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [b"".join([i.to_bytes(4, "little") for i in x.ids]) for x in found]
 
-    def _learn(self, words: list[str]) -> None:
-        """Store the ids of space-led words; ordinary ones are encoded in long runs."""
+    def words(self, words: list[str]) -> dict[str, bytes]:
+        """Ids of space-led words, given without that space; ordinary ones are encoded in long runs."""
         odd = [w for w in words if not w or " " in w or w[-1].isspace()
                or any(mark in w for mark in self._special)]
-        self._words.update(zip(odd, self._encode([" " + word for word in odd])))
+        found = dict(zip(odd, self._encode([" " + word for word in odd])))
         plain = list(set(words).difference(odd))
         for begin in range(0, len(plain), RUN_WORDS):
             run = plain[begin:begin + RUN_WORDS]
             ids = np.array(self._merger.encode_ordinary(" " + " ".join(run)), "<u4")
             starts = 4 * np.flatnonzero(self._leads[ids])
             data = ids.tobytes()
-            self._words.update(zip(run, [data[a:b] for a, b in zip(starts, [*starts[1:], len(data)])]))
+            found.update(zip(run, [data[a:b] for a, b in zip(starts, [*starts[1:], len(data)])]))
+        return found
 
     def __call__(self, texts: list[str | None]) -> list[bytes]:
-        if len(self._words) > KNOWN_WORDS:
-            self._words = {}
+        if self._size > KNOWN_BYTES:
+            self._words, self._size = {}, 0
         known = self._words
         cut = [(_CUT.split(t) if _SPACE_AFTER_SPACE.search(t) else t.split(" "))
                for t in (t or "" for t in texts)]
         heads = self._encode([parts[0] for parts in cut])
-        self._learn(list(set().union(*cut).difference(known)))
+        new = self.words(list(set().union(*cut).difference(known)))
+        known.update(new)
+        self._size += sum(len(word) + len(ids) + WORD_BYTES for word, ids in new.items())
         return [head + b"".join([known[word] for word in parts[1:]])
                 for head, parts in zip(heads, cut)]
 
