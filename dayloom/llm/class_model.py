@@ -30,6 +30,7 @@ WORDS = (1 << 15) - ENDINGS - 1  # clustered one by one; with endings and text e
 SYMBOLS = 1 + WORDS + ENDINGS
 CLASSES = 64       # besides the text end, which is class 0
 ROUNDS = 10
+RUN = 1 << 20      # neighbours counted at once
 BLOCK = 32         # symbols whose counts travel together
 SMOOTHING = 0.5    # added to each count of two classes in a row
 END = np.uint64(0)  # stands for the end of a text among word keys
@@ -95,11 +96,14 @@ def neighbour_counts(texts: DataFrame, classes: np.ndarray) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = np.zeros(SYMBOLS * width, np.int64)
         for batch in batches:
-            found = np.frombuffer(b"".join(batch.column("symbols").to_pylist()), "<u2").astype(np.int64)
-            group = classes[found]
-            apart = np.flatnonzero((found[1:] != 0) | (found[:-1] != 0))  # else between two texts
-            table += np.bincount(found[apart + 1] * width + group[apart], minlength=len(table))
-            table += np.bincount(found[apart] * width + CLASSES + 1 + group[apart + 1], minlength=len(table))
+            joined = np.frombuffer(b"".join(batch.column("symbols").to_pylist()), "<u2")
+            for begin in range(0, len(joined) - 1, RUN):
+                found = joined[begin:begin + RUN + 1].astype(np.int64)
+                before, after = found[:-1], found[1:]
+                apart = (before != 0) | (after != 0)  # else between two texts
+                before, after = before[apart], after[apart]
+                for at in (after * width + classes[before], before * width + CLASSES + 1 + classes[after]):
+                    table += np.bincount(at, minlength=len(table))
         blocks = table.reshape(-1, BLOCK * width)
         used = np.flatnonzero(blocks.any(axis=1))
         yield pa.RecordBatch.from_pydict({"block": pa.array(used, pa.int32()), "counts": pa.array(
