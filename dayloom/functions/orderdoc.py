@@ -160,6 +160,8 @@ def _reason(text: str | None) -> str | None:
         decoded = json.loads(text)
     except ValueError:
         return "not_json"
+    except RecursionError:  # nested too deeply to decode, so no amounts
+        return "bad_value" if text.lstrip().startswith("{") else "not_object"
     if not isinstance(decoded, dict):
         return "not_object"
     return "bad_value"

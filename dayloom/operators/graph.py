@@ -117,3 +117,46 @@ def longest_weighted_paths(node_weights: DataFrame, edges: DataFrame, levels: Da
                               (F.col("w") + F.coalesce("_up", F.lit(0.0))).alias("best")))
         settled = _cut(settled.unionByName(layer_best), k)
     return settled
+
+
+def nearest_sources(sources: DataFrame, edges: DataFrame, graph: Sequence[str]) -> DataFrame:
+    """Every source from which a node can be reached, with the fewest edges between them.
+
+    ``sources``: ``graph + [node]``; ``edges``: ``graph + [src, dst]``. Returns
+    ``graph + [node, source, distance]``, distance 1 and up. A pair is found in
+    the round of its distance and never again, so cycles end.
+    """
+    g = list(graph)
+    edges = _cut(edges, 0)
+    frontier = _cut(edges.join(sources.withColumnRenamed("node", "src"), [*g, "src"], "left_semi")
+                    .select(*g, F.col("dst").alias("node"), F.col("src").alias("source"),
+                            F.lit(1).alias("distance")).distinct(), 0)
+    found = frontier
+    distance = 1
+    while not frontier.isEmpty():
+        distance += 1
+        step = (frontier.withColumnRenamed("node", "src").join(edges, [*g, "src"])
+                .select(*g, F.col("dst").alias("node"), "source", F.lit(distance).alias("distance")).distinct())
+        frontier = _cut(step.join(found, [*g, "node", "source"], "left_anti"), distance)
+        found = found.unionByName(frontier)
+        if distance % ROUNDS_APART == 0:
+            found = _cut(found, distance)
+    return found
+
+
+def reachable_from(starts: DataFrame, edges: DataFrame, graph: Sequence[str]) -> DataFrame:
+    """``starts`` (``graph + [node]``) and every node that a path of ``edges`` reaches from one of them."""
+    g = list(graph)
+    edges = _cut(edges, 0)
+    frontier = _cut(starts.select(*g, "node").distinct(), 0)
+    found = frontier
+    k = 0
+    while not frontier.isEmpty():
+        k += 1
+        step = (frontier.withColumnRenamed("node", "src").join(edges, [*g, "src"])
+                .select(*g, F.col("dst").alias("node")).distinct())
+        frontier = _cut(step.join(found, [*g, "node"], "left_anti"), k)
+        found = found.unionByName(frontier)
+        if k % ROUNDS_APART == 0:
+            found = _cut(found, k)
+    return found

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dayloom.functions.text import (contains_keyword, contains_tokens, normalize_package,
                                     split_endpoint, version_from_text)
+from dayloom.functions.versions import meets
 from dayloom.operators.latest import latest_per_key
+from dayloom.plans.sync import dag_sync_diff
 from dayloom.sources.tables import read_table
 
 CONSTRAINT_TOKENS = ("-c ", "--constraint ")
@@ -85,6 +87,43 @@ def pin_drift_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
             .select("env_id", "package", "pinned", "installed", status.alias("status")))
 
 
+def requirements_pin_test(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which lines of each requirements file could not be installed under the pinned versions.
+
+    A line is ``unpinned`` without a pin for its package, ``ok`` or ``conflict``
+    by whether the pinned version meets its condition, and ``unchecked`` when
+    either isn't valid by PEP 440. Extras, environment markers and comments are
+    no part of the condition.
+    """
+    lines = requirements_lines(spark, tables_dir).where(F.col("kind") == "requirement")
+    condition = F.regexp_replace("spec", r"^\s*\[[^\]]*\]", "")
+    condition = F.regexp_replace(F.regexp_replace(condition, r"(?s)(;|(^| )#).*$", ""), r"^\s+|\s+$", "")
+    pins = _pins(spark, tables_dir).groupBy("pkg").agg(F.max_by("version", "package").alias("pinned"))
+    met = F.when(F.col("condition") == "", True).otherwise(meets(F.col("pinned"), F.col("condition")))
+    status = (F.when(F.col("pinned").isNull(), "unpinned").when(met, "ok").when(~met, "conflict").otherwise("unchecked"))
+    return (lines.select("env_id", "line_no", "name", condition.alias("condition"), normalize_package(F.col("name")).alias("pkg"))
+            .join(pins, "pkg", "left").select("env_id", "line_no", "name", "pinned", status.alias("status")))
+
+
+def environment_readiness_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One verdict per environment: required packages, interpreter, requirements and files to sync.
+
+    A missing constraint only warns, and start-up syncs the files itself, so
+    neither keeps an environment from being ready.
+    """
+    counted = lambda rows, name: rows.groupBy("env_id").agg(F.count("*").alias(name))
+    packages = required_version_audit(spark, tables_dir).groupBy("env_id").agg(
+        F.bool_and(F.col("status") == "ok").alias("packages_ok"))
+    conflicts = counted(requirements_pin_test(spark, tables_dir).where("status = 'conflict'"), "requirement_conflicts")
+    to_sync = counted(dag_sync_diff(spark, tables_dir).where("action != 'keep'"), "files_to_sync")
+    runtime = runtime_version_check(spark, tables_dir).select("env_id", (F.col("status") == "ok").alias("runtime_ok"))
+    report = read_table(spark, tables_dir, "environments").select("env_id", "env_name")
+    for part in (packages, runtime, requirements_constraint_check(spark, tables_dir).drop("warning"), conflicts, to_sync):
+        report = report.join(part, "env_id", "left")
+    return report.fillna({"requirement_conflicts": 0, "files_to_sync": 0}).withColumn(
+        "ready", F.col("packages_ok") & F.col("runtime_ok") & (F.col("requirement_conflicts") == 0))
+
+
 def runtime_version_check(spark: SparkSession, tables_dir: str,
                           expected_minor: str = EXPECTED_PYTHON_MINOR) -> DataFrame:
     """Whether each environment runs the expected interpreter minor version."""
@@ -111,6 +150,26 @@ def effective_env_settings(spark: SparkSession, tables_dir: str) -> DataFrame:
             .select("env_id", "setting_key", F.col("setting_value").alias("value"), "layer"))
 
 
+def env_settings_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which value and layer each setting had in effect, period by period.
+
+    Rows only add to what is known, so the setting in effect at a time is the
+    greatest row by priority, time, value and layer among those set by then.
+    Neighbouring periods differ in value or layer, and the last one is open.
+    """
+    key = ["env_id", "setting_key"]
+    rows = read_table(spark, tables_dir, "env_settings").where("setting_value is not null and setting_value != ''")
+    changes = rows.groupBy(*key, "set_ts").agg(
+        F.max(F.struct("priority", "set_ts", "setting_value", "layer")).alias("set"))
+    in_time = Window.partitionBy(*key).orderBy("set_ts")
+    best = F.max("set").over(in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    now = changes.select(*key, "set_ts", best["setting_value"].alias("value"), best["layer"].alias("layer"))
+    before = F.lag(F.struct("value", "layer")).over(in_time)
+    return (now.withColumn("before", before).where(~F.struct("value", "layer").eqNullSafe(F.col("before")))
+            .select(*key, F.col("set_ts").alias("valid_from"), F.lead("set_ts").over(in_time).alias("valid_to"),
+                    "value", "layer"))
+
+
 def mask_sensitive(df: DataFrame, key: str, value: str,
                    keywords: Sequence[str] = SENSITIVE_KEYWORDS) -> DataFrame:
     """Replace the value of rows whose key holds a sensitive keyword (nulls stay null)."""

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -198,6 +198,38 @@ def daily_order_totals(spark: SparkSession, tables_dir: str,
                          "report_line")
 
 
+def order_total_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each day's total has moved since the daily job published it at the day's end.
+
+    A delivery counts for its day until a later one of the same document takes
+    its place, so it was published if the day ended in between. ``late_``
+    columns are the documents of the day that had not arrived at all by then.
+    Documents that cannot be totalled, or whose total isn't finite, count 0.
+    """
+    docs = order_docs(spark, tables_dir)
+    days = docs.select("logical_date").distinct()
+    last = latest_per_key(docs.select("doc_id", "source", "logical_date", "received_ts", "payload"), ["doc_id", "received_ts"], [
+        F.col("payload").desc_nulls_last(), F.col("source").desc(), F.col("logical_date").desc()])
+    in_time = Window.partitionBy("doc_id").orderBy("received_ts")
+    published_at = day_start(F.date_add("logical_date", 1))
+    spans = last.select(
+        "logical_date", "payload",
+        (F.lead("received_ts").over(in_time)).alias("replaced_ts"), "received_ts",
+        (F.min("received_ts").over(Window.partitionBy("doc_id")) > published_at).alias("late"))
+    current = F.col("replaced_ts").isNull()
+    published = (F.col("received_ts") <= published_at) & (current | (F.col("replaced_ts") > published_at))
+    counted = spans.select("logical_date", "payload", "late", current.alias("current"), published.alias("published")).where(
+        "current or published")
+    total = parse_order_payload(F.col("payload"))["total"]
+    value = F.when(F.abs(total) < float("inf"), total).otherwise(0.0)
+    sums = counted.select("logical_date", "late", "current", "published", value.alias("value")).groupBy("logical_date").agg(
+        F.sum(F.when(F.col("published"), F.col("value"))).alias("published_total"),
+        F.sum(F.when(F.col("current"), F.col("value"))).alias("current_total"),
+        F.count_if(F.col("current") & F.col("late")).alias("late_documents"),
+        F.sum(F.when(F.col("current") & F.col("late"), F.col("value"))).alias("late_total"))
+    return days.join(sums, "logical_date", "left").fillna(0)
+
+
 BACKFILL_SCHEMA = T.StructType([
     T.StructField("total_order_value", T.DoubleType()), T.StructField("documents", T.LongType()),
     T.StructField("logical_date", T.DateType())])

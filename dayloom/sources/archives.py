@@ -19,6 +19,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 
+# What reading a damaged, truncated, encrypted or unsupported archive or member raises.
+UNREADABLE = (zipfile.BadZipFile, zlib.error, OSError, ValueError, EOFError, RuntimeError)
+
+
 def _open(blob: bytes | None) -> tuple[str, zipfile.ZipFile | None]:
     if blob is None:
         return "null", None
@@ -26,7 +30,7 @@ def _open(blob: bytes | None) -> tuple[str, zipfile.ZipFile | None]:
         return "empty", None
     try:
         return "ok", zipfile.ZipFile(io.BytesIO(blob))
-    except (zipfile.BadZipFile, OSError, ValueError) as exc:
+    except UNREADABLE as exc:
         return f"unreadable: {exc}", None
 
 
@@ -40,10 +44,6 @@ def _members(zf: zipfile.ZipFile) -> Iterator[tuple[str, bytes]]:
         yield name, zf.read(info)
 
 
-# What reading a damaged, truncated, encrypted or unsupported member raises.
-UNREADABLE = (zipfile.BadZipFile, zlib.error, OSError, ValueError, EOFError, RuntimeError)
-
-
 def archive_expand(df: DataFrame, content_col: str, keep: Sequence[str]) -> DataFrame:
     """One row per member of each readable archive: ``keep`` columns, member, size, content.
 

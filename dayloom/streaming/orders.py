@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -32,6 +32,14 @@ META_SCHEMA = T.StructType([T.StructField("max_received", T.TimestampType())])
 
 # ---------------------------------------------------------------- ingest
 
+def exact(rows: DataFrame, column: str) -> Column:
+    """A column that keeps its whole value as JSON, which cuts times to milliseconds."""
+    kind = rows.schema[column].dataType
+    if isinstance(kind, T.TimestampType):
+        return F.unix_micros(column).alias(column)
+    return F.col(column).cast("string").alias(column) if isinstance(kind, T.TimestampNTZType) else F.col(column)
+
+
 def split_valid(out: str):
     """A ``foreachBatch`` handler writing valid rows to ``out/raw`` and invalid ones to
     ``out/quarantine``, each batch into its own ``batch=<id>`` folder (overwritten on replay).
@@ -43,7 +51,8 @@ def split_valid(out: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         day = F.coalesce(F.to_date("received_ts"), F.lit("1970-01-01").cast("date"))
-        digest = F.sha2(F.to_json(F.struct(*batch.columns), {"ignoreNullFields": "false"}), 256)
+        digest = F.sha2(F.to_json(F.struct(*[exact(batch, c) for c in batch.columns]),
+                                  {"ignoreNullFields": "false"}), 256)
         rows = batch.distinct().withColumn("_day", day).withColumn("_row", digest).persist()
         days = rows.agg(F.min("_day"), F.max("_day")).first()
         if batch_id > 0 and days[0] is not None:
