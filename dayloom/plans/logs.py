@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dayloom.functions.logs import parse_log_files
+from dayloom.functions.logs import attempt_key, parse_log_files
 from dayloom.sources.tables import read_table
 
 
@@ -46,6 +46,23 @@ def task_log_exceptions(spark: SparkSession, tables_dir: str) -> DataFrame:
             .select("path", "seq", "attempt_id", "exception_type", "exception_message"))
 
 
+def task_log_coverage(files: DataFrame, task_runs: DataFrame) -> DataFrame:
+    """Attempts whose log is lost, and log files that belong to no attempt.
+
+    ``files`` has the ``path`` of each file below the log folder. An attempt
+    that started and wasn't skipped should have one.
+    """
+    key = ["pipeline_id", "task_id", "logical_date", "try_number"]
+    attempts = task_runs.select("attempt_id", *key, (F.col("start_ts").isNotNull() & (F.col("state") != "skipped"))
+                                .alias("expected")).distinct()
+    named = files.select("path", *[c.alias(name) for name, c in attempt_key(F.col("path")).items()])
+    missing = attempts.where("expected").join(named, key, "left_anti").select(
+        F.lit("missing_log").alias("problem"), "attempt_id", F.lit(None).cast("string").alias("path"))
+    orphans = named.join(attempts, key, "left_anti").select(
+        F.lit("orphan_log").alias("problem"), F.lit(None).cast("bigint").alias("attempt_id"), "path")
+    return missing.unionByName(orphans)
+
+
 def log_error_templates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Warning and error messages grouped by their first line with digit runs masked."""
     first_line = F.substring_index(F.col("message"), "\n", 1)
