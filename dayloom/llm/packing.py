@@ -37,12 +37,11 @@ def cut(ids: bytes, size: int) -> Iterator[tuple[int, bytes]]:
         begin, end = end, end + size
 
 
-def tokenized_pieces(docs: DataFrame, tokenizer: str, size: int = SEQUENCE,
-                     with_ids: bool = True) -> DataFrame:
+def tokenized_pieces(docs: DataFrame, tokenizer: str, size: int = SEQUENCE) -> DataFrame:
     """Every document's pieces, numbered within their task and length.
 
     A document ends with id 0, so one without text is a single id. ``ids`` holds
-    little-endian unsigned 32-bit ids, or null without ``with_ids``.
+    little-endian unsigned 32-bit ids.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -58,7 +57,7 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str, size: int = SEQUENCE,
                     for number, (start, piece) in enumerate(cut(ids + DOCUMENT_END, size)):
                         length = len(piece) // 4
                         rows.append((doc, number, start, length, zlib.crc32(piece),
-                                     piece if with_ids else None, task, int(seen[length])))
+                                     piece, task, int(seen[length])))
                         seen[length] += 1
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(values, field.type) for values, field in zip(zip(*rows), schema)],
@@ -134,17 +133,16 @@ def placed(pieces: DataFrame, size: int = SEQUENCE) -> DataFrame:
                              + ", sequence_id long, offset long")
 
 
-def packed(docs: DataFrame, tokenizer: str | None = None, size: int = SEQUENCE,
-           with_ids: bool = True) -> DataFrame:
+def packed(docs: DataFrame, tokenizer: str | None = None, size: int = SEQUENCE) -> DataFrame:
     """Pieces of all documents with their place in the packed sequences.
 
     Null and empty texts take one id each; repeated rows are packed each for
     itself; an empty table gives no rows; other columns of ``docs`` are ignored.
     """
-    pieces = tokenized_pieces(docs, tokenizer or default_tokenizer(), size, with_ids)
+    pieces = tokenized_pieces(docs, tokenizer or default_tokenizer(), size)
     return placed(written(pieces, "token-pieces"), size)
 
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Place and checksum of every piece of the corpus."""
-    return packed(documents(spark, tables_dir), with_ids=False).drop("ids")
+    """Place of every piece of the corpus, and the checksum of the ids that stand there."""
+    return packed(documents(spark, tables_dir)).withColumn("ids_crc32", F.crc32("ids")).drop("ids")

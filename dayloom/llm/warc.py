@@ -10,6 +10,7 @@ Paths may be in any store that ``pyarrow.fs`` opens from a URI.
 
 from __future__ import annotations
 
+import hashlib
 import io
 import urllib.parse
 import uuid
@@ -27,6 +28,7 @@ from dayloom.llm.corpus import pages, written
 from dayloom.session import shared_work_dir
 
 MIN_REVISIT_BYTES = 100     # smaller payloads are stored again rather than referred to
+RANGE_TASKS = 4  # tasks for each core that read ranges
 RANGE_BYTES = 32 << 20      # of an archive, read by one task
 READ_BYTES = 128 << 10
 BATCH_BYTES = 1 << 20         # of records handed on at once
@@ -86,8 +88,9 @@ def parsed_record(data: bytes) -> tuple:
     revisit = warc.get("warc-type") == "revisit"
     size = int(http.get("content-length", 0)) if revisit else len(payload)
     bare = lambda key: warc[key].strip("<>") if key in warc else None
-    return (bare("warc-record-id"), warc.get("warc-type"), warc.get("warc-target-uri"),
-            warc.get("warc-payload-digest", "").rpartition(":")[2] or None, size,
+    # What was stored is hashed anew, so damage shows; a revisit has only the digest it was given.
+    digest = (warc.get("warc-payload-digest", "").rpartition(":")[2] or None) if revisit else hashlib.sha256(payload).hexdigest()
+    return (bare("warc-record-id"), warc.get("warc-type"), warc.get("warc-target-uri"), digest, size,
             bare("warc-refers-to"), None if revisit else payload)
 
 
@@ -198,7 +201,8 @@ def read_archives(files: DataFrame, range_bytes: int = RANGE_BYTES, with_payload
                 if rows:
                     yield table(rows)
 
-    return ranges.repartition("path", "begin").mapInArrow(run, RECORDS)
+    # A range is a tiny row with much work behind it, so ranges are dealt to a fixed number of tasks.
+    return ranges.repartition(RANGE_TASKS * files.sparkSession.sparkContext.defaultParallelism).mapInArrow(run, RECORDS)
 
 
 def page_records(records: DataFrame) -> DataFrame:

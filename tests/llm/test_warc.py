@@ -52,6 +52,17 @@ def test_archives_are_ordinary_gzip_files(spark, files):
     assert {r.length for r in listed} == {r.length for r in files[1].collect()}
 
 
+def test_a_damaged_payload_has_another_digest():
+    page = {"page_id": 1, "url": "u", "payload": b"payload", "payload_digest": hashlib.sha256(b"payload").hexdigest(), "refers_to": None}
+    record = gzip.decompress(warc.compressed_record(page, "2026-01-01T00:00:00Z"))
+    digest = lambda data: dict(zip(("id", "type", "uri", "digest"), warc.parsed_record(data)))["digest"]
+    assert digest(record) == page["payload_digest"] != digest(record.replace(b"payload\r\n", b"pAyload\r\n"))
+
+
+def test_ranges_are_read_by_many_tasks(spark, files):
+    assert warc.read_archives(files[1], 100_000).rdd.getNumPartitions() > 4
+
+
 def test_empty_table(spark, tmp_path):
     frame = spark.createDataFrame([], "page_id long, url string, html string")
     assert warc.read_archives(warc.write_archives(frame, str(tmp_path / "none"))).count() == 0
