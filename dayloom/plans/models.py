@@ -100,15 +100,14 @@ def task_duration_forecast(spark: SparkSession, tables_dir: str, horizon_days: i
 def log_message_clusters(spark: SparkSession, tables_dir: str, k: int = 12, seed: int = 7) -> DataFrame:
     """Warning and error records grouped into ``k`` learned clusters of similar messages.
 
-    Each record's first line, with digit runs masked, is tokenized into words
-    and weighted by hashed TF-IDF; k-means is fitted on the distinct masked
-    lines (at most ``k`` clusters, fewer when there are fewer distinct lines)
-    and then assigns every record, so identical masked lines share a cluster.
+    Each record's whole message, traceback included and with digit runs masked,
+    is tokenized into words and weighted by hashed TF-IDF. K-means is fitted on
+    the distinct masked messages and then assigns every record, so identical
+    ones share a cluster. Some clusters stay empty when there are fewer of them.
     """
     recs = (log_records_of(spark, tables_dir).filter(F.col("level").isin("WARNING", "ERROR"))
             .select("path", "seq", "level",
-                    F.regexp_replace(F.substring_index("message", "\n", 1), "[0-9]+", "#")
-                    .alias("template")))
+                    F.regexp_replace("message", "[0-9]+", "#").alias("template")))
     pipeline = Pipeline(stages=[
         RegexTokenizer(inputCol="template", outputCol="words", pattern=r"[^\p{L}#_]+"),
         HashingTF(inputCol="words", outputCol="tf", numFeatures=1 << 12),
@@ -116,9 +115,7 @@ def log_message_clusters(spark: SparkSession, tables_dir: str, k: int = 12, seed
         KMeans(featuresCol="features", predictionCol="cluster", k=k, seed=seed),
     ])
     templates = recs.select("template").distinct()
-    distinct_n = templates.count()
-    if distinct_n == 0:
+    if templates.isEmpty():
         return recs.withColumn("cluster", F.lit(None).cast("int"))
-    pipeline.getStages()[-1].setK(max(2, min(k, distinct_n)))
     model = pipeline.fit(templates)
     return model.transform(recs).select("path", "seq", "level", "template", "cluster")
