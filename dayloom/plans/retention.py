@@ -14,7 +14,6 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,6 +24,7 @@ from dayloom.plans.runs import INSTANCE, attempts
 from dayloom.session import shared_work_dir
 from dayloom.sources.sinks import interval_result_sink
 from dayloom.sources.tables import SCHEMAS, read_table
+from dayloom.sources.versions import commit_version, committed_versions
 
 ARCHIVED_TABLES = ("task_runs", "heartbeats", "task_logs")
 OPEN_STATES = ("running", "queued", "scheduled", "up_for_retry")
@@ -34,23 +34,6 @@ ATTEMPT_KEY = ["pipeline_id", "task_id", "logical_date", "try_number"]
 
 # ---------------------------------------------------------------- archive
 
-def committed_versions(spark: SparkSession, store: str) -> list[str]:
-    """Versions of the store in the order of their commits; none for a new store."""
-    try:
-        records = spark.read.schema("number int, version string").json(f"{store}/commits")
-    except AnalysisException as missing:
-        if missing.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return []
-    return [r.version for r in records.orderBy("number").collect()]
-
-
-def commit_version(spark: SparkSession, store: str, number: int, version: str) -> None:
-    """Make a written version the current one: a single record in a single file."""
-    spark.createDataFrame([(number, version)], "number int, version string").coalesce(1).write.mode("append").json(
-        f"{store}/commits")
-
-
 def stored_rows(spark: SparkSession, store: str, table: str, versions: list[str], archived: bool) -> DataFrame:
     """Rows of some versions that are archived, or live."""
     schema = T.StructType(SCHEMAS[table].fields + [T.StructField("version", T.StringType()),
