@@ -62,9 +62,15 @@ information management community""".split()
 SECRETS = "_secrets"
 REPLACEMENT = "[secret]"
 SPANS = "array<struct<begin:int,kind:int,end:int>>"
+RUN = 128                # matches of a text whose places are added up together
 TOKENS = "array<struct<begin:int,end:int,size:int,bin:int>>"
 
 
+def named(column: Column, use) -> Column:
+    """``use`` of an intermediate result that is computed once; a one-element array names it."""
+    return F.element_at(F.transform(F.array(column), use), 1)
+
+
 def located(pattern: str, group: int = 0) -> Column:
     """Leftmost non-overlapping matches in ``text``: begin, end (code points) and a group's value."""
     text, form = F.col("text"), F.lit(pattern)
@@ -79,10 +85,24 @@ def located(pattern: str, group: int = 0) -> Column:
         return F.struct(end.alias("place"), F.concat(state.found, F.array(F.struct(
             begin.alias("begin"), end.alias("end"), part.value.alias("value")))).alias("found"))
 
-    found = F.aggregate(F.filter(parts, lambda p: p.match.isNotNull()),
-                        F.struct(F.lit(0).alias("place"), F.array().cast(kind).alias("found")),
-                        add, lambda state: state.found)
-    return F.when(text.rlike(pattern), found).otherwise(F.array().cast(kind))
+    start = lambda of: F.struct(F.lit(0).alias("place"), F.array().cast(of).alias("found"))
+
+    def runs(found: Column) -> Column:
+        """Places within runs of RUN matches, counted from each run's own start."""
+        return F.transform(F.sequence(F.lit(1), F.greatest(F.size(found), F.lit(1)), F.lit(RUN)),
+                           lambda at: F.aggregate(F.slice(found, at, RUN), start(kind), add))
+
+    def shifted(run: Column) -> Column:
+        return F.transform(run.found, lambda m: F.struct(
+            (m.begin + run.before).alias("begin"), (m.end + run.before).alias("end"), m.value.alias("value")))
+
+    # Adding to an array copies it, so matches are added to short runs, and runs to a short list.
+    listed = F.aggregate(named(F.filter(parts, lambda p: p.match.isNotNull()), runs),
+                         start(f"array<struct<before:int,found:{kind}>>"),
+                         lambda state, run: F.struct((state.place + run.place).alias("place"), F.concat(
+                             state.found, F.array(F.struct(state.place.alias("before"), run.found.alias("found")))).alias("found")),
+                         lambda state: state.found)
+    return F.when(text.rlike(pattern), F.flatten(F.transform(listed, shifted))).otherwise(F.array().cast(kind))
 
 
 def upper_tail(z: Column) -> Column:
@@ -133,8 +153,6 @@ def secret_bin(value: Column, costs: list[float]) -> Column:
     for _, form, alphabet in reversed(ENCODINGS[:-1]):
         name = F.when(encoded.rlike(form), alphabet).otherwise(name)
     plain = F.when(encoded.rlike(ENCODINGS[0][1]), F.lower(encoded)).otherwise(encoded)
-    # One-element arrays name intermediate results, so each is computed once.
-    named = lambda column, use: F.element_at(F.transform(F.array(column), use), 1)
 
     def tests(x: Column) -> Column:
         """Probability that a random string departs as much from uniformity."""
