@@ -27,6 +27,15 @@ def embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/embeddings.parquet")
 
 
+def apart(docs: DataFrame) -> DataFrame:
+    """``docs`` with all columns but ``doc_id`` and ``text`` named by place.
+
+    An operator can add columns to the result without clashing with those of
+    the caller, whose names ``toDF`` gives back at the end.
+    """
+    return docs.toDF(*[c if c in ("doc_id", "text") else f"given_{i}" for i, c in enumerate(docs.columns)])
+
+
 def written(frame: DataFrame, purpose: str) -> DataFrame:
     """Write a frame below the shared checkpoint folder and read it back.
 

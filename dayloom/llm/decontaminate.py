@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dayloom.llm.corpus import benchmark, documents, written
+from dayloom.llm.corpus import apart, benchmark, documents, written
 
 WINDOW = 10    # words
 RAREST = 2     # words of a window whose postings are intersected
@@ -120,8 +120,13 @@ def with_matches(docs: DataFrame, items: DataFrame, size: int = WINDOW) -> DataF
 
 
 def uncontaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that hold no passage of an item, with all their columns."""
-    return with_matches(docs, items).where(F.col(f"{MATCH}.n_hit") == 0).drop(MATCH)
+    """The rows of ``docs`` that hold no passage of an item, with all their columns.
+
+    Columns may have any names. Null and empty texts hold no passage and stay,
+    as do repeated rows; without items all rows stay.
+    """
+    clean = with_matches(apart(docs), items).where(F.col(f"{MATCH}.n_hit") == 0).drop(MATCH)
+    return clean.toDF(*docs.columns)
 
 
 def contamination_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from dayloom.llm import exchange, flat
 from dayloom.llm.components import components, spanning_links
-from dayloom.llm.corpus import documents, written
+from dayloom.llm.corpus import apart, documents, written
 
 SHINGLE = 4
 SIMILAR = 85              # percent of the union
@@ -290,15 +290,19 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE, similar: int = SIMILAR
 
 
 def one_of_each(docs: DataFrame, size: int = SHINGLE, similar: int = SIMILAR) -> DataFrame:
-    """The row with the smallest ``doc_id`` of each group of near copies, with all its columns."""
+    """The row with the smallest ``doc_id`` of each group of near copies, with all its columns.
+
+    Columns may have any names. Each row with a null or empty text stays, but for exact repeats of it.
+    """
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "doc_key")
     kept = near_duplicates(docs, size, similar).groupBy("group").agg(F.min(order).alias("first")).select("first.doc_key")
     key = "_doc_key"
-    rows = docs.withColumn(key, F.xxhash64(F.col("doc_id").cast("long"), "text")).join(
+    given = apart(docs)
+    rows = given.withColumn(key, F.xxhash64(F.col("doc_id").cast("long"), "text")).join(
         kept.withColumnRenamed("doc_key", key), key, "left_semi")
     copies = Window.partitionBy(key).orderBy(key)  # repeated rows share a key
     return rows.withColumn("_copy", F.row_number().over(copies)).where("_copy = 1").select(
-        [F.col(f"`{c}`") for c in docs.columns])
+        given.columns).toDF(*docs.columns)
 
 
 def near_duplicate_report(spark: SparkSession, tables_dir: str) -> DataFrame:

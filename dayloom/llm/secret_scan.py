@@ -18,7 +18,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dayloom.llm.corpus import documents, written
+from dayloom.llm.corpus import apart, documents, written
 
 ASSIGN = (r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
           r"([A-Za-z0-9+/_.=-]+)")
@@ -254,8 +254,12 @@ def with_secrets(found: DataFrame, limits: dict[int, int]) -> DataFrame:
 
 
 def redacted(docs: DataFrame) -> DataFrame:
-    """``docs`` with every secret in ``text`` replaced; all rows and other columns stay."""
-    found = scanned(docs)
+    """``docs`` with every secret in ``text`` replaced; all rows and other columns stay.
+
+    Columns may have any names. A null text stays null, and an empty table stays empty.
+    """
+    given = apart(docs)
+    found = scanned(given)
     spans = with_secrets(found, ordinary_bins(found)).withColumn("_apart", F.aggregate(
         SECRETS, F.array().cast("array<struct<begin:int,end:int>>"),
         lambda a, s: F.when(F.coalesce(F.get(F.slice(a, -1, 1), F.lit(0)).end > s.begin, F.lit(False)),
@@ -267,7 +271,7 @@ def redacted(docs: DataFrame) -> DataFrame:
     begins = F.concat(F.col("_apart.begin"), F.array(F.length("text")))
     kept = F.zip_with(ends, begins, lambda a, b: F.substring(F.col("text"), a + 1, b - a))
     text = F.when(F.size("_apart") > 0, F.array_join(kept, REPLACEMENT)).otherwise(F.col("text"))
-    return spans.select([text.alias(c) if c == "text" else F.col(f"`{c}`") for c in docs.columns])
+    return spans.select([text.alias(c) if c == "text" else c for c in given.columns]).toDF(*docs.columns)
 
 
 def span_list(spans: str) -> Column:

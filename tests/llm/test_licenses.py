@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 import re
 
+import pyarrow as pa
+
 from dayloom.llm import licenses
 
 
@@ -36,6 +38,49 @@ def test_labels_and_places(spark):
     assert by_id[7].labels == "gpl" and by_id[8].labels == "" and by_id[9].labels == "mit"
 
 
+def found(text: str, more: licenses.Templates = ()) -> list[tuple]:
+    return [(s["label"], s["start"], s["end"]) for s in licenses.scan(pa.array([text]), more)["spans"][0]]
+
+
+def test_variants_are_told_from_the_licence_they_share_words_with():
+    notices = {
+        "cc-by": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
+        "cc-by-sa": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+        "cc-by-nc-nd": "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivs 3.0 Unported "
+                       "License.",
+        "cc-by-nc-sa": "The photo is licensed under CC BY-NC-SA 4.0.",
+        "cc0-1.0": "To the extent possible under law, Jo Doe has waived all copyright and related or neighboring rights "
+                   "to this work.",
+        "epl-2.0": "This program and the accompanying materials are made available under the terms of the Eclipse Public "
+                   "License 2.0 which is available at",
+        "lgpl": "You can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as "
+                "published by the Free Software Foundation.",
+        "zlib": "This software is provided 'as-is', without any express or implied warranty. In no event will the authors "
+                "be held liable for any damages arising from the use of this software.",
+    }
+    for label, text in notices.items():
+        assert [x for x, _, _ in found(f"Some words before. {text} And after.")] == [label]
+    both = found(notices["cc-by-sa"] + " one two three " + notices["cc-by"] + " " + notices["cc-by"])
+    assert [x for x, _, _ in both] == ["cc-by-sa", "cc-by", "cc-by"]
+
+
+def test_whole_texts_are_found_at_their_place_though_words_changed():
+    draw = random.Random(4)
+    texts = [(label, text) for label, text in licenses.built_in_templates() if len(text) > 600]
+    assert len(texts) >= 12
+    for label, text in texts:
+        words = re.findall("[A-Za-z0-9]+", text)
+        changed = [f"new{i}" if 5 < i < len(words) - 5 and draw.random() < 0.01 else w for i, w in enumerate(words)]
+        assert found(" ".join(["foreign"] * 7 + changed + ["foreign"] * 3)) == [(label, 7, 7 + len(words))]
+        assert found(" ".join(words[:len(words) // 9])) != [(label, 0, len(words))]
+
+
+def test_own_templates():
+    own = (("house", "this text belongs to the house and stays in the house"),)
+    text = "x y This text belongs to the house, and stays in the house!"
+    assert found(text, own) == [("house", 2, 13)] and found(text) == []
+
+
 def test_matching_statistics_equal_substring_search():
     draw = random.Random(1)
     for _ in range(300):
