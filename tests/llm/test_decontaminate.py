@@ -45,13 +45,41 @@ def test_matches_equal_a_plain_search(spark):
     assert len(rows) == len(texts) + 3
     for r in rows:
         assert (r._match.n_words, r._match.n_hit, r._match["items"]) == plain_match(r.text, items), r.text
-    near = {r.doc_id: r._match.n_near for r in rows}
-    assert near[3] >= 16 and near[0] == 0
+    near = {r.doc_id: r._match.near for r in rows}
+    # All but the last word of the second item's last window.
+    assert not near[0] and [(m.start, m.words, m["items"]) for m in near[3]] == [(16, 9, ["2"])]
     clean = decontaminate.uncontaminated(docs, bench)
     assert clean.columns == docs.columns
     assert {r.doc_id for r in clean.collect()} == {r.doc_id for r in rows if not r._match.n_hit}
 
 
+def test_proximity_matches_name_item_and_place(spark):
+    draw = random.Random(3)
+    item = [f"t{i}" for i in range(10)]
+    filler = lambda n: [f"f{draw.randrange(50)}" for _ in range(n)]
+    swapped = [*item[:3], item[4], item[3], *item[5:]]
+    cases = {
+        1: (filler(5) + item, None), 2: (filler(5) + swapped, 10),
+        3: (filler(5) + item[:4] + ["unseen"] + item[5:], 9),      # one word replaced
+        4: (filler(5) + item[:5] + ["put", "in"] + item[5:], 10),  # two words put in
+        5: (filler(5) + item[:5] + filler(30) + item[5:], None), 6: (item[:7] + filler(9), None),
+        7: (item[1:] + filler(4), 9),                              # cut off at the start of the text
+    }
+    docs = spark.createDataFrame([(i, " ".join(words)) for i, (words, _) in cases.items()], "doc_id long, text string")
+    bench = spark.createDataFrame([(7, " ".join(item)), (8, "words no document holds at all, not even one of these")],
+                                  "item_id long, text string")
+    for r in decontaminate.with_matches(docs, bench).collect():
+        expected = cases[r.doc_id][1]
+        assert r._match.n_hit == (10 if r.doc_id == 1 else 0)
+        assert len(r._match.near) == (expected is not None), r
+        for match in r._match.near:
+            assert match["items"] == ["7"] and match.words == expected
+            assert abs(match.start - (0 if r.doc_id == 7 else 5)) <= decontaminate.SLOP
+    unseen = spark.createDataFrame([(9, " ".join([*item[:9], "nowhere"]))], "item_id long, text string")
+    near = {r.doc_id: len(r._match.near) for r in decontaminate.with_matches(docs, unseen).collect()}
+    assert near[1] == 1 and near[5] == 0
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "one text")], "doc_id long, text string")
     bench = spark.createDataFrame([(1, "one text")], "item_id long, text string")
