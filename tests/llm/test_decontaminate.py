@@ -64,6 +64,8 @@ def test_proximity_matches_name_item_and_place(spark):
         4: (filler(5) + item[:5] + ["put", "in"] + item[5:], 10),  # two words put in
         5: (filler(5) + item[:5] + filler(30) + item[5:], None), 6: (item[:7] + filler(9), None),
         7: (item[1:] + filler(4), 9),                              # cut off at the start of the text
+        # The first seven words are frequent, so the starts come from the words after them.
+        8: ([w for term in item[:7] for w in (term, *filler(12))], None),
     }
     docs = spark.createDataFrame([(i, " ".join(words)) for i, (words, _) in cases.items()], "doc_id long, text string")
     bench = spark.createDataFrame([(7, " ".join(item)), (8, "words no document holds at all, not even one of these")],
