@@ -46,6 +46,9 @@ SCHEMAS: dict[str, T.StructType] = {
         ("etag", S), ("listed_ts", TS)),
     "plugin_bundles": _schema(
         ("bundle_id", L), ("env_id", L), ("uploaded_ts", TS), ("content", T.BinaryType())),
+    "connections": _schema(
+        ("connection_id", L), ("env_id", L), ("conn_name", S), ("conn_type", S), ("host", S),
+        ("port", I), ("login", S), ("password", S), ("extra", S)),
 }
 
 
