@@ -59,3 +59,13 @@ def test_silences_of_many_attempts(spark, tmp_path):
 def test_alert_comes_without_a_later_event_of_the_attempt(spark, tmp_path):
     first = [(1, at(0), "start", 1, "p", "t"), (2, at(500), "beat", None, None, None)]
     assert [r.last_sign for r in run(spark, str(tmp_path), [first])] == [at(0)]
+
+
+def test_repeated_batch_and_attempts_that_revive(spark, tmp_path):
+    handle = attempts.alerts_into(str(tmp_path))
+    batches = [[(1, at(0), "start", 1, "p", "t"), (1, at(10), "start", 2, "p", "u"), (2, at(500), "beat", None, None, None)],
+               [(1, at(600), "beat", None, None, None), (1, at(700), "end", 2, "p", "u"), (2, at(2000), "beat", None, None, None)]]
+    for number in (0, 0, 1, 1):  # a stop before the end of a batch makes it come again
+        handle(spark.createDataFrame(batches[number], attempts.EVENT_SCHEMA), number)
+    got = spark.read.schema(attempts.ALERT_SCHEMA).parquet(f"{tmp_path}/alerts").collect()
+    assert sorted((r.attempt_id, r.last_sign) for r in got) == [(1, at(0)), (1, at(600)), (2, at(10))]
