@@ -11,10 +11,12 @@ driver except the emptiness test of each frontier.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from dayloom.session import checkpoint_dir
 
@@ -98,25 +100,30 @@ def longest_weighted_paths(node_weights: DataFrame, edges: DataFrame, levels: Da
 
     ``node_weights``: ``graph + instance + [node, w]`` (one row per node of the
     instance); ``edges``: ``graph + [src, dst]``; ``levels`` from
-    :func:`topological_levels`. Nodes are settled in depth order, so each
-    round reads only already-settled predecessors.
+    :func:`topological_levels`. One shuffle brings the nodes of each instance
+    together in order of depth, so a single pass meets every node after its
+    predecessors. It remembers only the sums of the instance that it is reading.
     """
-    g, inst = list(graph), list(instance)
-    weighted = node_weights.join(levels, [*g, "node"])
-    max_depth = levels.agg(F.max("depth")).first()[0]
-    settled = _cut(weighted.filter(F.col("depth") == 0)
-                   .select(*g, *inst, "node", F.col("w").alias("best")), 0)
-    for k in range(1, (max_depth or 0) + 1):
-        layer = weighted.filter(F.col("depth") == k)
-        preds = (layer.join(edges.withColumnRenamed("dst", "node"), [*g, "node"])
-                 .join(settled.withColumnRenamed("node", "src")
-                       .withColumnRenamed("best", "_pb"), [*g, *inst, "src"], "left")
-                 .groupBy(*g, *inst, "node").agg(F.max("_pb").alias("_up")))
-        layer_best = (layer.join(preds, [*g, *inst, "node"], "left")
-                      .select(*g, *inst, "node",
-                              (F.col("w") + F.coalesce("_up", F.lit(0.0))).alias("best")))
-        settled = _cut(settled.unionByName(layer_best), k)
-    return settled
+    g, key = list(graph), [*graph, *instance]
+    before = edges.groupBy(*g, F.col("dst").alias("node")).agg(F.collect_set("src").alias("_before"))
+    ordered = (node_weights.join(levels.join(before, [*g, "node"], "left"), [*g, "node"])
+               .select(*key, "node", "w", "_before", "depth")
+               .repartition(*key).sortWithinPartitions(*key, "depth"))
+
+    def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, best = None, {}
+        for batch in batches:
+            sums = []
+            for *instance_key, node, weight, sources in zip(*(batch.column(c).to_pylist() for c in [*key, "node", "w", "_before"])):
+                if instance_key != current:
+                    current, best = instance_key, {}
+                best[node] = weight + max((best[s] for s in sources or () if s in best), default=0.0)
+                sums.append(best[node])
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in [*key, "node"]), pa.array(sums, pa.float64())],
+                                             [*key, "node", "best"])
+
+    found = T.StructType([*(ordered.schema[c] for c in [*key, "node"]), T.StructField("best", T.DoubleType())])
+    return ordered.mapInArrow(settle, found)
 
 
 def nearest_sources(sources: DataFrame, edges: DataFrame, graph: Sequence[str]) -> DataFrame:

@@ -91,7 +91,7 @@ def dag_definition_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 def critical_path_durations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each fully successful run, the longest chain of dependent task durations."""
     tasks, edges, _ = declared(spark, tables_dir)
-    levels = acyclic_levels(tasks, edges)
+    levels = _cut(acyclic_levels(tasks, edges), 0)
     runs = (read_table(spark, tables_dir, "task_runs")
             .select("attempt_id", "pipeline_id", "task_id", "run_id", "try_number", "state",
                     "start_ts", "end_ts").distinct())
@@ -111,7 +111,6 @@ def critical_path_durations(spark: SparkSession, tables_dir: str) -> DataFrame:
     weights = (latest.join(flags.select("pipeline_id", "run_id"), ["pipeline_id", "run_id"],
                            "left_semi")
                .select("pipeline_id", "run_id", F.col("task_id").alias("node"), dur.alias("w")))
-    weights = _cut(weights, 0)
     best = longest_weighted_paths(weights, edges, levels, G, ["run_id"])
     return (best.groupBy("pipeline_id", "run_id").agg(F.max("best").alias("critical_path_s"))
             .join(flags, ["pipeline_id", "run_id"])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dayloom.operators import graph
 from dayloom.plans import definitions
 from test_failures import tasks
 from test_run_rules import at, attempt, store
@@ -38,3 +39,16 @@ def test_longest_chain_of_durations(spark, store):
     rows += [attempt(50, "backwards", at(1), task="a", start=at(2), end=at(1)), rows[0]]
     got = {r.run_id: (r.critical_path_s, r.tasks) for r in definitions.critical_path_durations(spark, store("task_runs", rows)).collect()}
     assert got == {"whole": (14 * 60.0, 5), "single": (7 * 60.0, 1), "backwards": (0.0, 1)}
+
+
+def test_long_chains_are_settled_in_one_pass(spark, monkeypatch):
+    monkeypatch.setattr(graph, "_cut", None)  # nothing is stored between depths
+    n = 60
+    levels = spark.createDataFrame([("p", f"t{i}", i) for i in range(n)], "pipeline_id string, node string, depth int")
+    edges = spark.createDataFrame([("p", f"t{i}", f"t{j}") for i in range(n) for j in (i + 1, i + 2) if j < n],
+                                  "pipeline_id string, src string, dst string")
+    weights = spark.createDataFrame([("p", run, f"t{i}", float(run)) for run in (1, 2) for i in range(n) if (run, i) != (2, 5)],
+                                    "pipeline_id string, run_id int, node string, w double")
+    best = graph.longest_weighted_paths(weights, edges, levels, ["pipeline_id"], ["run_id"])
+    got = {(r.run_id, r.node): r.best for r in best.collect()}
+    assert len(got) == 2 * n - 1 and got[1, "t59"] == 60.0 and got[2, "t4"] == 10.0 and got[2, "t59"] == 118.0
